@@ -73,6 +73,21 @@ def write_committed(df: DataFrame, table_dir: str, fmt: str = "parquet", **optio
     return data_dir
 
 
+def write_committed_set(dfs: dict[str, DataFrame], table_dir: str, fmt: str = "parquet", **options) -> str:
+    """Write several tables as parts of one version, committed by one marker.
+
+    A stop before the marker leaves the previous version of every part in place.
+    """
+    spark = next(iter(dfs.values())).sparkSession
+    version = _version()
+    data_dir = f"{table_dir.rstrip('/')}/v={version}"
+    for part, df in dfs.items():
+        df.write.format(fmt).options(**options).mode("errorifexists").save(f"{data_dir}/{part}")
+    fs, marker = _hadoop_fs(spark, f"{table_dir.rstrip('/')}/{COMMITS}/{version}")
+    fs.create(marker, False).close()
+    return data_dir
+
+
 def latest_committed(spark: SparkSession, table_dir: str) -> str | None:
     """The data folder of the newest committed version, or None."""
     fs, commits = _hadoop_fs(spark, f"{table_dir.rstrip('/')}/{COMMITS}")
@@ -85,12 +100,14 @@ def latest_committed(spark: SparkSession, table_dir: str) -> str | None:
 
 
 def read_committed(
-    spark: SparkSession, table_dir: str, fmt: str = "parquet", schema=None, **options
+    spark: SparkSession, table_dir: str, fmt: str = "parquet", schema=None, part: str | None = None, **options
 ) -> DataFrame:
-    """Read the newest committed version of ``table_dir``."""
+    """Read the newest committed version of ``table_dir`` (or one ``part`` of it)."""
     data_dir = latest_committed(spark, table_dir)
     if data_dir is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
+    if part is not None:
+        data_dir = f"{data_dir}/{part}"
     reader = spark.read.format(fmt).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
