@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -24,6 +25,8 @@ def _norm(value):
         if math.isnan(value):
             return (0, "")
         return (1, round(value, 6))
+    if isinstance(value, (datetime.date, pd.Timestamp)):
+        return (1, pd.Timestamp(value).isoformat())
     if hasattr(value, "item"):
         return _norm(value.item())
     return (1, value)
