@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnrec.plans.catalog import table_location
 from learnrec.sources import files, tables
-from learnrec.sources.store import latest_committed
+from learnrec.sources.store import latest_committed, table_location
 
 
 def scan_review_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -17,9 +17,8 @@ from learnrec.functions.text import MIN_REVIEW_CHARS, clean_reviewer, parse_revi
 from learnrec.operators import prepare as prep
 from learnrec.operators import profiling as prof
 from learnrec.operators.split import split_ordered
-from learnrec.plans.catalog import table_location
 from learnrec.sources import tables
-from learnrec.sources.store import read_committed, write_committed_set
+from learnrec.sources.store import read_committed, table_location, write_committed_set
 
 REVIEW_COLUMNS = ("reviews", "reviewers", "date_reviews", "rating", "course_id")
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)

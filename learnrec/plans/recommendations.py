@@ -16,7 +16,9 @@ from learnrec.operators.matrix import item_rating_stats, rating_cells, transpose
 from learnrec.operators.similarity import cosine_all_pairs, cosine_to_constant, top_k_neighbours
 from learnrec.operators.split import split_ordered, split_random
 from learnrec.plans import training
+from learnrec.plans.clustering import learner_cluster_lists
 from learnrec.sources import tables
+from learnrec.sources.store import keyed_location, latest_committed, read_committed, write_committed
 
 K = DEFAULT_NEIGHBOURS
 N = DEFAULT_TOP_N
@@ -151,8 +153,6 @@ def recommend(data: training.TrainingData, method: str, n: int = N, k: int = K)
     elif method == "user":
         lists = user_lists(data, k, n)
     elif method == "cluster":
-        from learnrec.plans.clustering import learner_cluster_lists
-
         lists = learner_cluster_lists(data, n=n)
     else:
         raise ValueError(f"unknown method {method!r}; use 'item', 'user' or 'cluster'")
@@ -166,3 +166,27 @@ def recommend_all_methods(spark: SparkSession, data_dir: str) -> DataFrame:
         lists = recommend(data, method)
         out = lists if out is None else out.unionByName(lists)
     return out
+
+
+# -- stored neighbour table ---------------------------------------------------
+
+
+def neighbour_cache_location(spark: SparkSession, data_dir: str) -> str:
+    return keyed_location(spark, "course_neighbours", data_dir)
+
+
+def similarity_cache_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the course neighbour table and publish it as one committed version."""
+    location = neighbour_cache_location(spark, data_dir)
+    table = course_neighbours(spark, data_dir)
+    write_committed(table.repartition("course_id").sortWithinPartitions("course_id", "rank"), location)
+    return read_committed(spark, location)
+
+
+def item_cf_recs_from_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item-based lists that reuse the published neighbour table when there is one."""
+    location = neighbour_cache_location(spark, data_dir)
+    data = training.load(spark, data_dir)
+    if latest_committed(spark, location) is None:
+        similarity_cache_build(spark, data_dir)
+    return rec.item_cf_recs(data.cells, read_committed(spark, location))

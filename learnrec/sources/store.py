@@ -50,6 +50,19 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Stable location of a job's published table under the shared folder."""
+    return f"{shared_dir(spark).rstrip('/')}/learnrec/tables/{name}"
+
+
+def keyed_location(spark: SparkSession, name: str, source: str) -> str:
+    """Location of a table derived from one input folder (keyed by its path)."""
+    import hashlib
+
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return table_location(spark, f"{name}-{digest}")
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark).rstrip('/')}/learnrec/{label}/run-{_version()}"

@@ -9,8 +9,6 @@ drives a query over everything that has arrived and then stops.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,9 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from learnrec.operators.recommend import item_cf_recs
 from learnrec.plans import training
-from learnrec.plans.catalog import table_location
 from learnrec.plans.recommendations import item_neighbours
 from learnrec.sources.tables import LEARNER_RATINGS
+from learnrec.sources.store import keyed_location
 from learnrec.streaming.batch_log import commit_batch, latest_per_key, read_part
 
 ON_TIME = "48 hours"
@@ -28,8 +26,7 @@ ON_TIME = "48 hours"
 
 def stream_location(spark: SparkSession, name: str, source: str) -> str:
     """Output and checkpoint folder of one job reading one source."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return table_location(spark, f"{name}-{digest}")
+    return keyed_location(spark, name, source)
 
 
 def rating_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
