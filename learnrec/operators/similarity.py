@@ -1,4 +1,4 @@
-"""Cosine similarity between the rows of a sparse matrix, as joins.
+"""Cosine similarity between the rows of a sparse matrix.
 
 ``cells`` is a long-form matrix ``(entity, feature, value)``: learners x
 courses for user-based models, courses x learners for item-based ones.  The
@@ -12,10 +12,26 @@ course rated by a large share of all learners) would put all of its pairs into
 one task, so every feature is cut into blocks of at most ``block_size``
 entities and each pair of blocks is joined in its own task.  Every unordered
 pair is produced once and mirrored afterwards.
+
+Nearest neighbours do not need every pair.  ``top_k_neighbours`` splits the
+features: the few with the most entities ("hot" features, such as a course
+rated by a large share of learners) and the rest.  Pairs sharing an ordinary
+feature come from the sparse pair join, with their hot part added from short
+dense vectors.  Pairs sharing only hot features are ranked by their hot part
+alone, with dense block products: entities are cut into blocks, each pair of
+blocks is multiplied in one task with NumPy, and only each entity's best ``k``
+per block leave the task.  A pair outside an entity's best ``k`` hot-only
+partners cannot be a neighbour, because those ``k`` partners score at least as
+high on the hot part alone and the ordinary part is never negative; so the
+result is exact, while no task ever lists the pairs of a hot feature.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +39,9 @@ from learnrec.operators.positions import top_n_per_group
 
 BLOCK_SIZE = 2_000
 SIM_DECIMALS = 9
+HOT_DEGREE = 200
+MAX_HOT_FEATURES = 256
+DENSE_BLOCK_ROWS = 2_048
 
 
 def unit_cells(cells: DataFrame, entity: str, feature: str, value: str = "rating") -> DataFrame:
@@ -41,7 +60,11 @@ def cosine_pairs(
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """One row per unordered pair ``a < b`` with a shared feature: ``(a, b, similarity)``."""
-    unit = unit_cells(cells, entity, feature, value)
+    return _unit_pair_sums(unit_cells(cells, entity, feature, value), entity, feature, block_size)
+
+
+def _unit_pair_sums(unit: DataFrame, entity: str, feature: str, block_size: int) -> DataFrame:
+    """``sum(w_a * w_b)`` over shared features for every pair ``a < b``, blocked per feature."""
     degree = unit.groupBy(feature).agg(F.count(F.lit(1)).alias("_deg"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_deg") / F.lit(block_size))).cast("int")
     tagged = (
@@ -99,15 +122,61 @@ def top_k_neighbours(
     neighbour_col: str = "neighbour_id",
     value: str = "rating",
     block_size: int = BLOCK_SIZE,
+    hot_degree: int = HOT_DEGREE,
+    max_hot: int = MAX_HOT_FEATURES,
+    dense_rows: int = DENSE_BLOCK_ROWS,
 ) -> DataFrame:
-    """The ``k`` most similar other entities of every entity.
+    """The ``k`` most similar other entities of every entity (exact).
 
     Similarities are compared after rounding to 9 decimals, so that summation
     order cannot flip near-ties; remaining ties go to the lower id.  Only
-    positive similarities qualify.  Output: ``(entity, neighbour_col,
+    positive similarities qualify.  Features with more than ``hot_degree``
+    entities (at most ``max_hot`` of them, the largest) take the dense path
+    described in the module docstring.  Output: ``(entity, neighbour_col,
     similarity, rank)`` with rank 1 the most similar.
     """
-    pairs = cosine_all_pairs(cells, entity, feature, neighbour_col, value, block_size)
+    spark = cells.sparkSession
+    unit = unit_cells(cells, entity, feature, value).checkpoint(eager=True)
+    hot = [
+        r[feature]
+        for r in unit.groupBy(feature)
+        .agg(F.count(F.lit(1)).alias("_deg"))
+        .where(F.col("_deg") > hot_degree)
+        .orderBy(F.col("_deg").desc(), F.col(feature).asc())
+        .limit(max_hot)
+        .collect()
+    ]
+    slot = F.create_map(*[x for i, f in enumerate(hot) for x in (F.lit(f), F.lit(i))]) if hot else None
+    is_hot = F.col(feature).isin(hot) if hot else F.lit(False)
+    cold_pairs = _unit_pair_sums(unit.where(~is_hot), entity, feature, block_size)
+    if not hot:
+        pairs = _mirror(cold_pairs, entity, neighbour_col)
+    else:
+        vectors = (
+            unit.where(is_hot)
+            .groupBy(entity)
+            .agg(F.map_from_entries(F.collect_list(F.struct(F.element_at(slot, F.col(feature)), F.col("w")))).alias("hv"))
+            .checkpoint(eager=True)
+        )
+        hv_a = vectors.select(F.col(entity).alias("a"), F.col("hv").alias("hv_a"))
+        hv_b = vectors.select(F.col(entity).alias("b"), F.col("hv").alias("hv_b"))
+        hot_dot = F.aggregate(
+            F.map_keys("hv_a"),
+            F.lit(0.0),
+            lambda acc, key: acc + F.col("hv_a")[key] * F.coalesce(F.col("hv_b")[key], F.lit(0.0)),
+        )
+        full = (
+            cold_pairs.join(hv_a, "a", "left")
+            .join(hv_b, "b", "left")
+            .select("a", "b", (F.col("similarity") + F.coalesce(hot_dot, F.lit(0.0))).alias("similarity"))
+        )
+        best_hot = _dense_top_k(spark, vectors, entity, len(hot), k, dense_rows)
+        pairs = (
+            _mirror(full, entity, neighbour_col)
+            .unionByName(best_hot.select(F.col("e").alias(entity), F.col("o").alias(neighbour_col), "similarity"))
+            .groupBy(entity, neighbour_col)
+            .agg(F.max("similarity").alias("similarity"))
+        )
     return top_n_per_group(
         pairs.where(F.col("similarity") > 0),
         [entity],
@@ -116,6 +185,60 @@ def top_k_neighbours(
     )
 
 
+def _mirror(half: DataFrame, entity: str, other_col: str) -> DataFrame:
+    forward = half.select(F.col("a").alias(entity), F.col("b").alias(other_col), "similarity")
+    backward = half.select(F.col("b").alias(entity), F.col("a").alias(other_col), "similarity")
+    return forward.unionByName(backward)
+
+
+def _dense_top_k(spark, vectors: DataFrame, entity: str, dims: int, k: int, block_rows: int) -> DataFrame:
+    """Each entity's best ``k`` partners by hot-part similarity: ``(e, o, similarity)``.
+
+    Entities are hashed into blocks of about ``block_rows``; every ordered pair
+    of blocks meets in one task, which multiplies the two dense blocks and
+    keeps each row's best ``k`` (ties to the lower id, self excluded).
+    """
+    n = vectors.count()
+    blocks = max(1, math.ceil(n / block_rows))
+    block_of = F.pmod(F.xxhash64(F.col(entity)), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = vectors.select(F.col(entity).alias("e"), "hv", block_of.alias("ba"), every.alias("bb"))
+    right = vectors.select(F.col(entity).alias("o"), F.col("hv").alias("ohv"), every.alias("ba"), block_of.alias("bb"))
+
+    decimals = SIM_DECIMALS
+
+    def best(lhs: pd.DataFrame, rhs: pd.DataFrame) -> pd.DataFrame:
+        # Self-contained (NumPy and pandas only), so executors need no package.
+        if lhs.empty or rhs.empty:
+            return pd.DataFrame({"e": [], "o": [], "similarity": []})
+        rhs = rhs.sort_values("o", kind="stable")
+
+        def dense(maps):
+            out = np.zeros((len(maps), dims))
+            for i, entries in enumerate(maps):
+                for key, val in entries.items() if isinstance(entries, dict) else entries:
+                    out[i, key] = val
+            return out
+
+        scores = dense(lhs["hv"]) @ dense(rhs["ohv"]).T
+        left_ids, right_ids = lhs["e"].to_numpy(), rhs["o"].to_numpy()
+        scores[left_ids[:, None] == right_ids[None, :]] = -np.inf
+        order = np.argsort(-np.round(scores, decimals), axis=1, kind="stable")[:, :k]
+        picked = np.take_along_axis(scores, order, axis=1)
+        keep = picked > 0
+        rows = np.repeat(np.arange(len(lhs)), order.shape[1]).reshape(order.shape)
+        return pd.DataFrame(
+            {"e": left_ids[rows[keep]], "o": right_ids[order[keep]], "similarity": picked[keep]}
+        )
+
+    per_block = (
+        left.groupBy("ba", "bb")
+        .cogroup(right.groupBy("ba", "bb"))
+        .applyInPandas(best, "e long, o long, similarity double")
+    )
+    return top_n_per_group(per_block, ["e"], [rounded("similarity").desc(), F.col("o").asc()], k).drop("rank")
+
+
 def cosine_to_constant(
     cells: DataFrame, entity: str, feature: str, value: str = "rating"
 ) -> DataFrame:
