@@ -202,9 +202,13 @@ def _dense_top_k(spark, vectors: DataFrame, entity: str, dims: int, k: int, bloc
     blocks = max(1, math.ceil(n / block_rows))
     block_of = F.pmod(F.xxhash64(F.col(entity)), F.lit(blocks)).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = vectors.select(F.col(entity).alias("e"), "hv", block_of.alias("ba"), every.alias("bb"))
-    right = vectors.select(F.col(entity).alias("o"), F.col("hv").alias("ohv"), every.alias("ba"), block_of.alias("bb"))
-
+    keys, vals = F.map_keys("hv"), F.map_values("hv")
+    left = vectors.select(
+        F.col(entity).alias("e"), keys.alias("xk"), vals.alias("xv"), block_of.alias("ba"), every.alias("bb")
+    )
+    right = vectors.select(
+        F.col(entity).alias("o"), keys.alias("yk"), vals.alias("yv"), every.alias("ba"), block_of.alias("bb")
+    )
     decimals = SIM_DECIMALS
 
     def best(lhs: pd.DataFrame, rhs: pd.DataFrame) -> pd.DataFrame:
@@ -212,28 +216,38 @@ def _dense_top_k(spark, vectors: DataFrame, entity: str, dims: int, k: int, bloc
         if lhs.empty or rhs.empty:
             return pd.DataFrame({"e": [], "o": [], "similarity": []})
         rhs = rhs.sort_values("o", kind="stable")
+        left_ids, right_ids = lhs["e"].to_numpy(), rhs["o"].to_numpy()
 
-        def dense(maps):
-            out = np.zeros((len(maps), dims))
-            for i, entries in enumerate(maps):
-                for key, val in entries.items() if isinstance(entries, dict) else entries:
-                    out[i, key] = val
+        def dense(keys, vals):
+            out = np.zeros((len(keys), dims))
+            lengths = np.fromiter((len(x) for x in keys), dtype=np.int64, count=len(keys))
+            if lengths.sum():
+                out[np.repeat(np.arange(len(keys)), lengths), np.concatenate(keys.to_numpy())] = np.concatenate(
+                    vals.to_numpy()
+                )
             return out
 
-        scores = dense(lhs["hv"]) @ dense(rhs["ohv"]).T
-        left_ids, right_ids = lhs["e"].to_numpy(), rhs["o"].to_numpy()
+        scores = dense(lhs["xk"], lhs["xv"]) @ dense(rhs["yk"], rhs["yv"]).T
         scores[left_ids[:, None] == right_ids[None, :]] = -np.inf
-        order = np.argsort(-np.round(scores, decimals), axis=1, kind="stable")[:, :k]
-        picked = np.take_along_axis(scores, order, axis=1)
-        keep = picked > 0
-        rows = np.repeat(np.arange(len(lhs)), order.shape[1]).reshape(order.shape)
-        return pd.DataFrame(
-            {"e": left_ids[rows[keep]], "o": right_ids[order[keep]], "similarity": picked[keep]}
-        )
-
+        ranked = np.round(scores, decimals)
+        take = min(k, ranked.shape[1])
+        # The k-th best rounded score of each row; everything above it is in,
+        # and ties at it are filled in column (= id) order.
+        kth = -np.partition(-ranked, take - 1, axis=1)[:, take - 1 : take]
+        above = ranked > kth
+        at = ranked == kth
+        room = take - above.sum(axis=1, keepdims=True)
+        chosen = (above | (at & (np.cumsum(at, axis=1) <= room))) & (scores > 0)
+        rows, cols = np.nonzero(chosen)
+        return pd.DataFrame({"e": left_ids[rows], "o": right_ids[cols], "similarity": scores[rows, cols]})
+
+    # Block pairs are small in bytes but heavy in arithmetic: an explicit
+    # partition count keeps adaptive execution from packing them into one task.
+    parts = min(blocks * blocks, 4096)
     per_block = (
-        left.groupBy("ba", "bb")
-        .cogroup(right.groupBy("ba", "bb"))
+        left.repartition(parts, "ba", "bb")
+        .groupBy("ba", "bb")
+        .cogroup(right.repartition(parts, "ba", "bb").groupBy("ba", "bb"))
         .applyInPandas(best, "e long, o long, similarity double")
     )
     return top_n_per_group(per_block, ["e"], [rounded("similarity").desc(), F.col("o").asc()], k).drop("rank")
