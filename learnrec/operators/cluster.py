@@ -28,6 +28,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -297,3 +299,125 @@ def member_lists(labels: DataFrame, popular: DataFrame, entity: str, item: str)
         .join(F.broadcast(popular), "cluster_id")
         .select(entity, item, "score", "rank")
     )
+
+
+# -- k-means with broadcast centres --------------------------------------------
+#
+# When the centre matrix (k x features) is small enough to broadcast, every
+# Lloyd round is one pass over the points: each task computes its points'
+# nearest centres with NumPy against the broadcast matrix and emits only its
+# per-cluster partial sums, which Spark adds up.  Only the k x features matrix
+# comes back to the Spark driver.  Larger matrices use ``kmeans`` above.
+
+DENSE_CENTRE_LIMIT = 16_000_000
+_CHUNK = 2_048
+
+
+def fits_dense(k: int, n_features: int) -> bool:
+    return k * n_features <= DENSE_CENTRE_LIMIT
+
+
+def feature_slots(points: DataFrame) -> DataFrame:
+    """``(f, slot)``: 0-based positions of the distinct features."""
+    from learnrec.operators.positions import global_row_index
+
+    return global_row_index(points.select("f").distinct(), [F.col("f").asc()], "slot")
+
+
+def sparse_rows(points: DataFrame, norms: DataFrame, slots: DataFrame) -> DataFrame:
+    """One row per point: ``(e, ks, vs, n2)`` with feature slots and values."""
+    return (
+        points.join(slots, "f")
+        .groupBy("e")
+        .agg(F.sort_array(F.collect_list(F.struct(F.col("slot").cast("int").alias("k"), F.col("v")))).alias("kv"))
+        .join(norms, "e")
+        .select("e", F.col("kv.k").alias("ks"), F.col("kv.v").alias("vs"), "n2")
+        .checkpoint(eager=True)
+    )
+
+
+def kmeans_broadcast(
+    rows: DataFrame,
+    initial: np.ndarray,
+    threshold: float,
+    max_rounds: int = 300,
+) -> tuple[DataFrame, np.ndarray, int]:
+    """Lloyd's k-means from ``initial`` (k x features); returns labels, centres, rounds."""
+    spark = rows.sparkSession
+    sc = spark.sparkContext
+    centres = initial.copy()
+    k, dims = centres.shape
+    decimals = DIST_DECIMALS
+    chunk_rows = _CHUNK
+    def nearest(rows_pdf: pd.DataFrame, centres: np.ndarray, decimals: int):
+        """Nearest centre (ties to the lower id) and squared distance per row."""
+        lengths = np.fromiter((len(x) for x in rows_pdf["ks"]), dtype=np.int64, count=len(rows_pdf))
+        keys = np.concatenate(rows_pdf["ks"].to_numpy()) if lengths.sum() else np.zeros(0, dtype=np.int64)
+        vals = np.concatenate(rows_pdf["vs"].to_numpy()) if lengths.sum() else np.zeros(0)
+        owner = np.repeat(np.arange(len(rows_pdf)), lengths)
+        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+        # Every point has at least one cell, so each segment is non-empty.
+        dots = np.add.reduceat(centres[:, keys] * vals, starts, axis=1).T
+        d2 = rows_pdf["n2"].to_numpy()[:, None] + (centres * centres).sum(axis=1)[None, :] - 2 * dots
+        dist = np.round(np.sqrt(np.maximum(d2, 0.0)), decimals)
+        label = np.argmin(dist, axis=1)
+        return label, d2[np.arange(len(rows_pdf)), label], owner, keys, vals
+
+    rounds = 0
+    for rounds in range(1, max_rounds + 1):
+        shared = sc.broadcast(centres)
+
+        def partial_sums(batches, shared=shared):
+            c = shared.value
+            sums = np.zeros((k, dims))
+            counts = np.zeros(k, dtype=np.int64)
+            for pdf in batches:
+                for start in range(0, len(pdf), chunk_rows):
+                    chunk = pdf.iloc[start : start + chunk_rows]
+                    label, _, owner, keys, vals = nearest(chunk, c, decimals)
+                    sums += np.bincount(
+                        label[owner] * dims + keys, weights=vals, minlength=k * dims
+                    ).reshape(k, dims)
+                    counts += np.bincount(label, minlength=k)
+            cid, slot = np.nonzero(sums)
+            yield pd.DataFrame(
+                {
+                    "cluster_id": np.concatenate([cid, np.arange(k)]).astype(np.int32),
+                    "slot": np.concatenate([slot, np.full(k, -1)]).astype(np.int64),
+                    "s": np.concatenate([sums[cid, slot], counts.astype(float)]),
+                }
+            )
+
+        totals = (
+            rows.mapInPandas(partial_sums, "cluster_id int, slot long, s double")
+            .groupBy("cluster_id", "slot")
+            .agg(F.sum("s").alias("s"))
+            .collect()
+        )
+        shared.unpersist()
+        sums = np.zeros((k, dims))
+        counts = np.zeros(k)
+        for r in totals:
+            if r["slot"] < 0:
+                counts[r["cluster_id"]] = r["s"]
+            else:
+                sums[r["cluster_id"], r["slot"]] = r["s"]
+        moved = centres.copy()
+        filled = counts > 0
+        moved[filled] = sums[filled] / counts[filled][:, None]
+        shift = float(((moved - centres) ** 2).sum())
+        centres = moved
+        if shift <= threshold:
+            break
+    final = sc.broadcast(centres)
+
+    def labels(batches, final=final):
+        c = final.value
+        for pdf in batches:
+            for start in range(0, len(pdf), chunk_rows):
+                chunk = pdf.iloc[start : start + chunk_rows]
+                label, d2, _, _, _ = nearest(chunk, c, decimals)
+                yield pd.DataFrame({"e": chunk["e"].to_numpy(), "cluster_id": label.astype(np.int32), "d2": d2})
+
+    assigned = rows.mapInPandas(labels, "e long, cluster_id int, d2 double").checkpoint(eager=True)
+    return assigned, centres, rounds

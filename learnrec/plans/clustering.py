@@ -7,6 +7,7 @@ centres.  The transposed job clusters courses by their raters the same way.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +22,30 @@ SWEEP_RADII = (3.0, 6.0, 9.0, 12.0)
 
 
 def fit(cells: DataFrame, entity: str, feature: str, radius: float = COVER_RADIUS):
-    """Canopy then k-means over ``cells`` viewed as ``entity`` x ``feature``."""
+    """Canopy then k-means over ``cells`` viewed as ``entity`` x ``feature``.
+
+    The centre matrix is broadcast when ``k x features`` passes the size check
+    (one pass over the points per round); otherwise the rounds run as joins.
+    """
+    spark = cells.sparkSession
     points = cl.long_form(cells, entity, feature)
     norms = cl.point_norms(points)
     seeds = cl.canopy(points, norms, radius, MAX_CENTRES)
-    initial = cl.centre_table(cells.sparkSession, seeds.vectors)
-    model = cl.kmeans(points, norms, initial, len(seeds.centres))
-    return points, norms, seeds, model
+    k = len(seeds.centres)
+    slots = cl.feature_slots(points)
+    dims = slots.count()
+    if not cl.fits_dense(k, dims):
+        model = cl.kmeans(points, norms, cl.centre_table(spark, seeds.vectors), k)
+        return points, norms, seeds, model
+    used = sorted({f for vec in seeds.vectors.values() for f in vec})
+    slot_of = {r["f"]: r["slot"] for r in slots.where(F.col("f").isin(used)).collect()}
+    initial = np.zeros((k, dims))
+    for cid, vec in seeds.vectors.items():
+        for f, v in vec.items():
+            initial[cid, slot_of[f]] = v
+    threshold = 1e-4 * cl.mean_feature_variance(points, norms.count())
+    labels, _, rounds = cl.kmeans_broadcast(cl.sparse_rows(points, norms, slots), initial, threshold)
+    return points, norms, seeds, cl.KMeansResult(labels, None, k, rounds)
 
 
 def learner_cluster_lists(data: training.TrainingData, n: int = DEFAULT_TOP_N) -> DataFrame:
