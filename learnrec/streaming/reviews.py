@@ -62,6 +62,11 @@ def review_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantined_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows the clean-up stream set aside, with their reasons."""
+    """The rows the clean-up stream set aside, with their reasons.
+
+    Runs the clean-up stream over whatever has arrived first (a no-op when it
+    is up to date), then reads the quarantine table.
+    """
+    review_clean_stream(spark, data_dir)
     loc = stream_location(spark, "clean_reviews", data_dir)
     return read_part(spark, loc, "quarantine", QUARANTINE).drop("batch")

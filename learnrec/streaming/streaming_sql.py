@@ -28,3 +28,9 @@ GROUP BY 1, 2
 """
 
 RECS_INCREMENTAL_REFRESH = ITEM_CF_RECS
+
+REVIEW_QUARANTINE = """
+SELECT *, CASE WHEN reviewers IS NULL OR course_id IS NULL THEN 'null key' ELSE 'short text' END AS reason
+FROM course_reviews
+WHERE reviewers IS NULL OR course_id IS NULL OR length(coalesce(reviews, '')) < 18
+"""

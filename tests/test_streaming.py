@@ -14,6 +14,7 @@ CASES = [
     (ratings, "daily_course_ratings_late", "DAILY_COURSE_RATINGS_LATE"),
     (ratings, "recs_incremental_refresh", "RECS_INCREMENTAL_REFRESH"),
     (reviews, "review_clean_stream", "REVIEW_CLEAN_STREAM"),
+    (reviews, "quarantined_reviews", "REVIEW_QUARANTINE"),
 ]
 
 
