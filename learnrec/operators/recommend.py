@@ -22,6 +22,17 @@ from learnrec.operators.positions import top_n_per_group
 from learnrec.operators.similarity import rounded
 
 SCORE_DECIMALS = 9
+# Neighbour tables up to this many rows are broadcast to the scoring join.
+BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count is cheap for the checkpointed neighbour tables passed here;
+    larger tables are left to a shuffle join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def rank_scores(
@@ -42,8 +53,8 @@ def item_cf_scores(
     item_col: str = "course_id",
 ) -> DataFrame:
     """Scores from rated items' neighbour lists ``(item, neighbour_id, similarity)``."""
-    votes = item_neighbours.select(
-        F.col(item_col).alias("_src"), F.col("neighbour_id").alias("_dst"), "similarity"
+    votes = bounded_broadcast(
+        item_neighbours.select(F.col(item_col).alias("_src"), F.col("neighbour_id").alias("_dst"), "similarity")
     )
     return (
         cells.join(votes, cells[item_col] == votes["_src"])
