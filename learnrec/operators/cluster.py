@@ -83,23 +83,38 @@ def _centre_list(centres):
 
 
 def distances_to_centres(
-    points: DataFrame, norms: DataFrame, centre_cells: DataFrame, centres: list[tuple]
+    points: DataFrame, norms: DataFrame, centre_cells: DataFrame, centres: list[tuple], radius: float
 ) -> DataFrame:
-    """``(e, cluster_id, centre, distance)`` for every point and every listed centre.
-
-    ``centres`` is a bounded list of ``(cluster_id, centre entity, |c|^2)``;
-    pairs without a shared feature get a zero dot product.
+    """``(e, cluster_id, centre, distance)`` for every point-centre pair that can lie within ``radius``.
+
+    ``centres`` is a bounded list of ``(cluster_id, centre entity, |c|^2)``.
+    A pair sharing a feature comes from the join on the feature.  A pair
+    sharing nothing is at distance ``sqrt(|p|^2 + |c|^2)``, so only points
+    with ``|p|^2 <= radius^2 - min |c|^2`` are paired with every centre; the
+    other points never meet the centres they share nothing with.  Callers
+    filter on ``distance <= radius``.
     """
     dots = (
         points.join(F.broadcast(centre_cells), "f")
         .groupBy("e", "cluster_id")
         .agg(F.sum(F.col("v") * F.col("cv")).alias("dot"))
     )
-    pairs = norms.select("e", "n2", F.explode(_centre_list(centres)).alias("c")).select(
-        "e", "n2", "c.cluster_id", "c.centre", "c.cn2"
+    info = _centre_list(centres)
+    smallest = min(n2 for _, _, n2 in centres)
+    reach = radius * radius - smallest + 1e-6
+    sharing = dots.join(norms, "e").select("e", "n2", "cluster_id", "dot")
+    near_origin = norms.where(F.col("n2") <= reach).select(
+        "e", "n2", F.explode(info).alias("c")
+    ).select("e", "n2", F.col("c.cluster_id").alias("cluster_id"), F.lit(0.0).alias("dot"))
+    pairs = (
+        sharing.unionByName(near_origin)
+        .groupBy("e", "n2", "cluster_id")
+        .agg(F.max("dot").alias("dot"))
     )
-    d2 = F.col("n2") + F.col("cn2") - 2 * F.coalesce(F.col("dot"), F.lit(0.0))
-    return pairs.join(dots, ["e", "cluster_id"], "left").select(
+    lookup = F.explode(info).alias("c")
+    centre_info = norms.sparkSession.range(1).select(lookup).select("c.cluster_id", "c.centre", "c.cn2")
+    d2 = F.col("n2") + F.col("cn2") - 2 * F.col("dot")
+    return pairs.join(F.broadcast(centre_info), "cluster_id").select(
         "e",
         "cluster_id",
         "centre",
@@ -147,7 +162,7 @@ def canopy(
         centre_cells = spark.createDataFrame(cells, CENTRE_CELLS)
         listed = [(cid, e, n2) for cid, e, n2, _ in fresh]
         dist = distances_to_centres(
-            points.join(remaining.select("e"), "e", "left_semi"), remaining, centre_cells, listed
+            points.join(remaining.select("e"), "e", "left_semi"), remaining, centre_cells, listed, radius
         )
         first = dist.where(F.col("distance") <= radius).groupBy("e").agg(F.min("cluster_id").alias("cluster_id"))
         first = first.checkpoint(eager=True)

@@ -70,7 +70,7 @@ def radius_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     norms = cl.point_norms(points)
     seeds = cl.canopy(points, norms, COVER_RADIUS, MAX_CENTRES)
     listed = [(cid, e, n2) for cid, e, n2, _ in seeds.centres]
-    dist = cl.distances_to_centres(points, norms, cl.centre_table(spark, seeds.vectors), listed)
+    dist = cl.distances_to_centres(points, norms, cl.centre_table(spark, seeds.vectors), listed, LOOSE_RADIUS)
     return dist.where(F.col("distance") <= LOOSE_RADIUS).select(
         "cluster_id", F.col("centre").alias("centre_id"), F.col("e").alias("user_id"), "distance"
     )

@@ -92,3 +92,12 @@ def test_canopy_covers_points_at_exactly_the_radius(spark):
     points = cl.long_form(cells, "user_id", "course_id")
     seeds = cl.canopy(points, cl.point_norms(points), 6.0)
     assert [(c[1], c[3]) for c in seeds.centres] == [(0, 2), (2, 1)]
+
+
+def test_radius_neighbours_lists_every_point_in_reach(spark, sf001, cells_pdf):
+    ids, _, x = dense.dense_matrix(cells_pdf, "user_id", "course_id")
+    centres, _, _ = dense.canopy(ids, x, 6.0)
+    d = dense.distances(x, x[centres])
+    expected = {(int(ids[c]), int(ids[p])) for j, c in enumerate(centres) for p in np.flatnonzero(d[:, j] <= 6.5)}
+    got = {(r.centre_id, r.user_id) for r in clustering.radius_neighbours(spark, sf001).collect()}
+    assert got == expected
