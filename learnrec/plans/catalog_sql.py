@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalog jobs in ``catalog``."""
+"""Expected-result SQL (DuckDB dialect) for the catalog jobs in ``catalog``."""
 
 from learnrec.plans.recommendations_sql import COURSE_SIMILARITY, ITEM_SCORES, TRAINING_CELLS
 

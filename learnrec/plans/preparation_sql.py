@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the preparation and profiling jobs.
+"""Expected-result SQL (DuckDB dialect) for the preparation and profiling jobs.
 
 Each constant states what the matching job in ``preparation`` returns, over
 the raw tables registered as views under their own names.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the recommendation jobs.
+"""Expected-result SQL (DuckDB dialect) for the recommendation jobs.
 
 Each constant states, as plain SQL over the tables registered as views under
 their own names, what the matching job in ``recommendations`` returns.  The

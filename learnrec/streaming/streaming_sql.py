@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs' final results."""
+"""Expected-result SQL (DuckDB dialect) for the streaming jobs' final results."""
 
 from learnrec.plans.preparation_sql import CLEAN_NAME, REVIEW_DATE
 from learnrec.plans.recommendations_sql import ITEM_CF_RECS

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB and compare it with a Spark result."""
+"""Run expected-result SQL in DuckDB and compare it with a Spark result."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Preparation jobs against their reference SQL, plus hand-built edge cases."""
+"""Preparation jobs against their expected-result SQL, plus hand-built edge cases."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Recommendation jobs against their reference SQL, and a hand-computed fixture."""
+"""Recommendation jobs against their expected-result SQL, and a hand-computed fixture."""
 
 from __future__ import annotations
 
