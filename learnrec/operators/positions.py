@@ -77,11 +77,10 @@ def group_row_number(
     range-partitioned global positions, so no task holds a whole hot group.
     """
     group = list(group)
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias(size_col))
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias(size_col)).checkpoint(eager=True)
     sized = df.join(sizes, group)
-    hot_keys = sizes.where(F.col(size_col) > hot_threshold).select(*group).checkpoint(eager=True)
     window = Window.partitionBy(*group).orderBy(*_as_columns(order))
-    if hot_keys.isEmpty():
+    if sizes.where(F.col(size_col) > hot_threshold).isEmpty():
         return sized.withColumn(pos_col, F.row_number().over(window).cast("long"))
     cold = sized.where(F.col(size_col) <= hot_threshold).withColumn(
         pos_col, F.row_number().over(window).cast("long")

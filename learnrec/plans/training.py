@@ -1,9 +1,11 @@
 """Shared first steps of every model: split the rating log and build cells.
 
-The split and the training cells are checkpointed to the shared folder once per
-job: they feed several branches (norms, pair joins, scoring, evaluation), and
-the checkpoint cuts their lineage so a lost executor does not replay the scan
-and the split.
+Models need only two things from the split: the training cells (mean training
+rating per learner and course) and the distinct test pairs.  Both come from one
+aggregate per (learner, course) over the labelled rows, and only that table,
+one row per rated pair, is checkpointed to the shared folder; it feeds several
+branches (norms, pair joins, scoring, evaluation), and the checkpoint cuts their
+lineage so a lost executor does not replay the scan and the split.
 """
 
 from __future__ import annotations
@@ -11,26 +13,23 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from learnrec import DEFAULT_SEED, DEFAULT_TRAIN_FRACTION
-from learnrec.operators.matrix import rating_cells
-from learnrec.operators.split import split_ordered, split_random, test_rows, training_rows
+from learnrec.operators.split import split_ordered, split_random
 from learnrec.sources import tables
 from learnrec.sources.store import shared_dir
 
 
 @dataclass
 class TrainingData:
-    split: DataFrame
-    cells: DataFrame
+    cells: DataFrame  # (user_id, course_id, rating): mean training rating
+    test: DataFrame  # (user_id, course_id): distinct test pairs
 
     @property
     def train(self) -> DataFrame:
-        return training_rows(self.split)
-
-    @property
-    def test(self) -> DataFrame:
-        return test_rows(self.split)
+        """The trained (learner, course) pairs."""
+        return self.cells
 
 
 def from_ratings(
@@ -44,9 +43,18 @@ def from_ratings(
         split = split_random(ratings, fraction, seed)
     else:
         split = split_ordered(ratings, fraction)
-    split = split.checkpoint(eager=True)
-    cells = rating_cells(training_rows(split)).checkpoint(eager=True)
-    return TrainingData(split, cells)
+    in_train = F.col("split") == "train"
+    pairs = (
+        split.groupBy("user_id", "course_id")
+        .agg(
+            F.avg(F.when(in_train, F.col("rating"))).alias("rating"),
+            F.max((~in_train).cast("int")).alias("_in_test"),
+        )
+        .checkpoint(eager=True)
+    )
+    cells = pairs.where(F.col("rating").isNotNull()).select("user_id", "course_id", "rating")
+    test = pairs.where(F.col("_in_test") == 1).select("user_id", "course_id")
+    return TrainingData(cells, test)
 
 
 def load(spark: SparkSession, data_dir: str, random: bool = False) -> TrainingData:
