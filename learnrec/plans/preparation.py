@@ -18,7 +18,7 @@ from learnrec.operators import prepare as prep
 from learnrec.operators import profiling as prof
 from learnrec.operators.split import split_ordered
 from learnrec.sources import tables
-from learnrec.sources.store import read_committed, table_location, write_committed_set
+from learnrec.sources.store import keyed_location, write_committed_set
 
 REVIEW_COLUMNS = ("reviews", "reviewers", "date_reviews", "rating", "course_id")
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -87,9 +87,9 @@ def prepare_outputs(reviews: DataFrame, listing: DataFrame) -> dict[str, DataFra
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preparation, publish its four outputs together, return the ratings."""
     outputs = prepare_outputs(tables.course_reviews(spark, data_dir), tables.course_listing(spark, data_dir))
-    location = table_location(spark, "prepared")
-    write_committed_set(outputs, location)
-    return read_committed(spark, location, part="ratings")
+    location = keyed_location(spark, "prepared", data_dir)
+    written = write_committed_set(outputs, location)
+    return spark.read.schema(outputs["ratings"].schema).parquet(f"{written}/ratings")
 
 
 def chronological_sort(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,8 +179,8 @@ def similarity_cache_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the course neighbour table and publish it as one committed version."""
     location = neighbour_cache_location(spark, data_dir)
     table = course_neighbours(spark, data_dir)
-    write_committed(table.repartition("course_id").sortWithinPartitions("course_id", "rank"), location)
-    return read_committed(spark, location)
+    written = write_committed(table.repartition("course_id").sortWithinPartitions("course_id", "rank"), location)
+    return spark.read.schema(table.schema).parquet(written)
 
 
 def item_cf_recs_from_cache(spark: SparkSession, data_dir: str) -> DataFrame:
