@@ -20,7 +20,6 @@ from learnrec.operators.split import split_ordered
 from learnrec.sources import tables
 from learnrec.sources.store import keyed_location, write_committed_set
 
-REVIEW_COLUMNS = ("reviews", "reviewers", "date_reviews", "rating", "course_id")
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 

@@ -98,12 +98,12 @@ def item_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        earlier = read_part(spark, loc, "cells", CELL_STATE)
-        current = latest_per_key(
+        courses = batch.select("course_id").distinct()
+        earlier = read_part(spark, loc, "cells", CELL_STATE).join(courses, "course_id", "left_semi")
+        touched = latest_per_key(
             earlier.unionByName(batch.withColumn("batch", F.lit(int(batch_id)).cast("long"))),
             ["user_id", "course_id"],
         )
-        touched = current.join(batch.select("course_id").distinct(), "course_id", "left_semi")
         stats = touched.groupBy("course_id").agg(
             F.sum("n_rows").cast("long").alias("n_rows"),
             F.count(F.lit(1)).cast("long").alias("n_raters"),

@@ -32,3 +32,28 @@ def test_quarantine_holds_every_other_row(spark, odd):
     total = duck(odd, "SELECT count(*) AS n FROM course_reviews").n[0]
     assert kept + held.count() == total
     assert {r.reason for r in held.select("reason").distinct().collect()} <= {"null key", "short text"}
+
+
+def test_streams_resume_across_arrivals(spark, odd, tmp_path):
+    import pyarrow.parquet as pq
+
+    from learnrec.plans import recommendations_sql
+
+    log = pq.read_table(f"{odd}/learner_ratings.parquet").to_pandas().sort_values("logged_at", kind="stable")
+    half = len(log) // 2
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    log.iloc[:half].to_parquet(folder / "learner_ratings_0.parquet", index=False)
+    jobs = (ratings.rating_matrix_stream_upsert, ratings.item_stats_stream, ratings.recs_incremental_refresh)
+    for job in jobs:
+        job(spark, str(folder))
+    log.iloc[half:].to_parquet(folder / "learner_ratings_1.parquet", index=False)
+    both = f"read_parquet('{folder}/learner_ratings_*.parquet')"
+    expected = {
+        ratings.rating_matrix_stream_upsert: streaming_sql.RATING_MATRIX_STREAM_UPSERT,
+        ratings.item_stats_stream: streaming_sql.ITEM_STATS_STREAM,
+        ratings.recs_incremental_refresh: recommendations_sql.ITEM_CF_RECS,
+    }
+    for job in jobs:
+        sql = expected[job].replace("FROM learner_ratings", f"FROM {both}")
+        assert_same(job(spark, str(folder)), duck(odd, sql))
