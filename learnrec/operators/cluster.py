@@ -360,6 +360,9 @@ def kmeans_broadcast(
     """Lloyd's k-means from ``initial`` (k x features); returns labels, centres, rounds."""
     spark = rows.sparkSession
     sc = spark.sparkContext
+    # Every round rereads the points; keep them in memory (a lost block is
+    # recomputed from the checkpoint, which gives the same rows).
+    rows = rows.persist()
     centres = initial.copy()
     k, dims = centres.shape
     decimals = DIST_DECIMALS
@@ -435,4 +438,5 @@ def kmeans_broadcast(
                 yield pd.DataFrame({"e": chunk["e"].to_numpy(), "cluster_id": label.astype(np.int32), "d2": d2})
 
     assigned = rows.mapInPandas(labels, "e long, cluster_id int, d2 double").checkpoint(eager=True)
+    rows.unpersist()
     return assigned, centres, rounds
