@@ -29,3 +29,13 @@ def test_scan_prunes_columns(spark, sf001):
 def test_top_n_uses_a_group_limit(spark, sf001):
     text = plan_text(recommendations.item_cf_recs(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize(
+    "job",
+    [recommendations.user_cf_recs, recommendations.padded_item_recs, recommendations.cold_start_recs,
+     catalog.recs_enrich, preparation.review_length_histogram, catalog.item_page],
+)
+def test_no_cross_or_nested_loop_join(spark, sf001, job):
+    text = plan_text(job(spark, sf001))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
