@@ -55,3 +55,15 @@ def test_keyed_json_single_object(spark, sf001):
     lines = [line for p in Path(data.replace("file:", "")).glob("part-*") for line in p.read_text().splitlines()]
     assert len(lines) == 1 and lines[0].startswith("{")
     assert_same(files.scan_keyed_catalog(spark, data), duck(sf001, "SELECT * FROM course_meta"))
+
+
+def test_uncommitted_version_is_invisible(spark, tmp_path):
+    from learnrec.sources.store import latest_committed, read_committed, write_committed
+
+    table = str(tmp_path / "table")
+    first = spark.createDataFrame([(1,)], "x int")
+    committed = write_committed(first, table)
+    # A stopped run: data written, no commit marker.
+    spark.createDataFrame([(2,)], "x int").write.parquet(f"{table}/v=99999999999999999999-stopped")
+    assert latest_committed(spark, table) == committed
+    assert [r.x for r in read_committed(spark, table).collect()] == [1]
