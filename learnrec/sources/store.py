@@ -12,6 +12,7 @@ stores.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -27,27 +28,27 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+    """The cluster's shared folder, exactly as ``spark.checkpoint.dir`` names it.
 
-    The session's checkpoint folder is reused when set; otherwise the setting
-    is read from the configuration.  In local mode without any setting a fresh
-    folder is made so that tests and single-machine runs work; on a cluster a
-    missing setting is an error, because a machine-local folder would not be
-    visible to the executors.
+    Published tables and stream progress lie under it, so a later session with
+    the same setting finds them again.  (Spark's own checkpoints go to a new
+    subfolder for each session.)  In local mode without the setting, the session
+    gets a fresh folder; on a cluster a missing setting is an error, because a
+    machine-local folder would not be visible to the executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
+    configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
+        if not configured and not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        import tempfile
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="learnrec-"))
+    return configured or sc.getCheckpointDir()
 
-        configured = tempfile.mkdtemp(prefix="learnrec-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir()
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder, so that later steps neither recompute it nor lose it with an executor."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def table_location(spark: SparkSession, name: str) -> str:
