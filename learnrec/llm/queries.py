@@ -13,6 +13,7 @@ from learnrec.llm import (
     language,
     near_duplicates,
     packing,
+    repeats,
     resampling,
     secrets,
     token_files,
@@ -96,3 +97,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of similar documents that every document belongs to, and its number of links."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of the rest."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents")).drop("kept")
