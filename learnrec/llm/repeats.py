@@ -1,10 +1,15 @@
 """Remove passages that an earlier document has already.
 
-Each stretch of 50 bytes is sent to a bucket that its least 12-byte part names, so
-equal stretches meet wherever they stand.  Neighbouring stretches mostly share
-that part and travel as one piece of text, and a piece is sent once for each
-slice of the corpus, however many documents of the slice have it.  The answer to a
-slice names the first document that has each stretch.
+Each stretch of 50 bytes is known by its least 24-byte part, so equal stretches
+have equal parts wherever they stand.  Neighbouring stretches mostly share that
+part and make one piece of text.  The corpus is cut into slices, which exchange
+
+1. short hashes of the parts, to learn which ones another slice has too,
+2. the pieces with such a part, each once for a slice however many of its
+   documents have it; the answer names the first document with each stretch.
+
+So most text is never sent, and a passage that many documents share is compared
+once for each slice.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from pyspark.sql import functions as F
 
 from learnrec.llm.text_arrays import gather, mixed, owner, utf8
 
-LENGTH, PART = 50, 12
+LENGTH, PART = 50, 24
 SLICE = 4 << 20
 LAST = np.iinfo(np.int64).max
 FACTORS = mixed(np.arange(1, 8, dtype=np.uint64)) | np.uint64(1)
@@ -39,14 +44,23 @@ def stretch_hashes(eight: np.ndarray, count: int) -> np.ndarray:
     """Hash of the 50 bytes from each of the first ``count`` places on."""
     total = np.zeros(count, np.uint64)
     for factor, at in zip(FACTORS, (0, 8, 16, 24, 32, 40, LENGTH - 8)):
-        total += mixed(eight[at : at + count] * factor) if at == 0 else eight[at : at + count] * factor
-    return mixed(total)
+        total += eight[at : at + count] * factor
+    return spread(total)
+
+
+def spread(x: np.ndarray) -> np.ndarray:
+    """Let the high bits of sums of products move all bits, in place."""
+    x ^= x >> np.uint64(32)
+    x *= FACTORS[6]
+    x ^= x >> np.uint64(32)
+    return x
 
 
 def least_parts(eight: np.ndarray, count: int) -> np.ndarray:
-    """The least hash of the 12-byte parts of the 50 bytes from each place on."""
+    """The least hash of the 24-byte parts of the 50 bytes from each place on."""
     span = LENGTH - PART + 1
-    least = mixed(eight[: count + span - 1] * FACTORS[0] + eight[PART - 8 : PART - 8 + count + span - 1] * FACTORS[1])
+    ends = count + span - 1
+    least = spread(eight[:ends] * FACTORS[0] + eight[8 : 8 + ends] * FACTORS[1] + eight[16 : 16 + ends] * FACTORS[2])
     width = 1
     while width < span:
         step = min(width, span - width)
@@ -62,41 +76,80 @@ class Slice:
         table = table.sort_by("doc_id").combine_chunks()
         self.ids = table.column("doc_id")
         self.order = self.ids.fill_null(LAST).to_numpy()
-        text = table.column("text").combine_chunks()
-        self.data, self.offsets = utf8(text)
+        self.data, self.offsets = utf8(table.column("text").combine_chunks())
         n = max(len(self.data) - LENGTH + 1, 0)
         counts = np.maximum(np.diff(self.offsets) - LENGTH + 1, 0)
-        self.places = gather(self.offsets[:-1], counts)
-        doc = owner(counts)
-        eight = eights(self.data)
-        least, hashes = least_parts(eight, n)[self.places], stretch_hashes(eight, n)[self.places]
-        new = np.concatenate([[True], (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])]) if len(doc) else np.zeros(0, bool)
-        first = np.flatnonzero(new)
-        self.starts, self.doc = self.places[first], doc[first]
+        places, doc = gather(self.offsets[:-1], counts), owner(counts)
+        self.eight = eights(self.data)
+        least = least_parts(self.eight, n)[places]
+        first = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])])) if len(doc) else doc
+        self.starts, self.doc, self.part = places[first], doc[first], least[first]
         self.lengths = np.diff(np.append(first, len(doc))) + LENGTH - 1
-        self.route = least[first]
-        self.keys = np.add.reduceat(mixed(hashes), first) if len(first) else np.zeros(0, np.uint64)
-
-
-def send(table: pa.Table, buckets: int) -> pa.Table:
-    """The distinct pieces of a slice, sorted, in one row for each bucket."""
-    number, part = table.column("slice")[0].as_py(), Slice(table)
-    order = np.lexsort((part.doc, part.keys))  # documents are in order of their ids
-    keys = part.keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    last = np.append(first[1:], len(keys)) - 1
-    pieces = np.zeros(len(first), PIECE)
-    chosen = order[first]
-    pieces["key"], pieces["length"] = keys[first], part.lengths[chosen]
-    pieces["first"], pieces["last"] = part.order[part.doc[chosen]], part.order[part.doc[order[last]]]
-    bucket = (part.route[chosen] % np.uint64(buckets)).astype(np.int64)
-    head = part.data[part.starts[chosen][:, None] + np.arange(8)].copy().view(">u8")[:, 0] if len(chosen) else bucket
-    by_bucket = np.lexsort((head, bucket))  # sorted text packs better
-    cuts = np.flatnonzero(np.diff(bucket[by_bucket], prepend=-1))
-    rows = []
-    for own in np.split(by_bucket, cuts[1:]) if len(cuts) else []:
-        text = part.data[gather(part.starts[chosen[own]], pieces["length"][own])]
-        rows.append((int(bucket[own[0]]), number, pieces[own].tobytes(), len(text), pa.compress(text.tobytes(), "zstd", asbytes=True)))
+
+    def keys(self) -> np.ndarray:
+        """A hash of each piece."""
+        sums = np.cumsum(stretch_hashes(self.eight, max(len(self.data) - LENGTH + 1, 0)))
+        before = np.concatenate([np.zeros(1, np.uint64), sums])
+        return before[self.starts + self.lengths - LENGTH + 1] - before[self.starts]
+
+    def select(self, pieces: np.ndarray) -> None:
+        self.starts, self.doc, self.part, self.lengths = (x[pieces] for x in (self.starts, self.doc, self.part, self.lengths))
+
+
+def by_group(group: np.ndarray) -> list[np.ndarray]:
+    """Places of the equal values of ``group``, in order."""
+    order = np.argsort(group, kind="stable")
+    cuts = np.flatnonzero(np.diff(group[order], prepend=-1))
+    return np.split(order, cuts[1:]) if len(cuts) else []
+
+
+def offer(table: pa.Table, buckets: int) -> pa.Table:
+    """The distinct parts of a slice as short hashes, in one row for each bucket."""
+    number, parts = table.column("slice")[0].as_py(), np.unique(Slice(table).part)
+    bucket = (parts % np.uint64(buckets)).astype(np.int64)
+    groups = by_group(bucket)
+    hashes = [np.unique((parts[g] >> np.uint64(32)).astype("<u4")).tobytes() for g in groups]
+    return pa.table(
+        {
+            "bucket": pa.array([int(bucket[g[0]]) for g in groups], pa.int64()),
+            "slice": pa.array([number] * len(groups), pa.int64()),
+            "parts": pa.array(hashes, pa.binary()),
+        }
+    )
+
+
+def shared_parts(table: pa.Table) -> pa.Table:
+    """For one bucket, tell each slice which of its parts another slice has too."""
+    hashes = [np.frombuffer(x, "<u4") for x in table.column("parts").to_pylist()]
+    ranked = np.sort(np.concatenate(hashes))
+    many = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
+    own = [np.intersect1d(x, many, assume_unique=True).tobytes() for x in hashes]
+    return pa.table({"bucket": table.column("bucket"), "slice": table.column("slice"), "parts": pa.array(own, pa.binary())})
+
+
+def send(documents: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
+    """The distinct pieces with a part that another document has too, in one row for each bucket."""
+    own = Slice(documents)
+    bucket = (own.part % np.uint64(buckets)).astype(np.int64)
+    names = [np.frombuffer(p, "<u4").astype(np.int64) for p in shared.column("parts").to_pylist()]
+    known = np.sort(np.concatenate([np.zeros(0, np.int64), *(b << 32 | p for b, p in zip(shared.column("bucket").to_pylist(), names))]))
+    name = bucket << 32 | (own.part >> np.uint64(32)).astype(np.int64)
+    found = known[np.minimum(np.searchsorted(known, name), len(known) - 1)] == name if len(known) else np.zeros(len(name), bool)
+    order = np.argsort(own.part, kind="stable")
+    again = own.part[order][1:] == own.part[order][:-1]  # within the slice
+    found[order[1:][again]] = found[order[:-1][again]] = True
+    own.select(found)
+    keys = own.keys()
+    order = np.lexsort((own.doc, keys))  # documents are in order of their ids
+    first = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0])) if len(keys) else order
+    chosen, last = order[first], order[np.append(first[1:], len(keys)) - 1] if len(keys) else order
+    pieces = np.zeros(len(chosen), PIECE)
+    pieces["key"], pieces["length"] = keys[chosen], own.lengths[chosen]
+    pieces["first"], pieces["last"] = own.order[own.doc[chosen]], own.order[own.doc[last]]
+    bucket, number, rows = bucket[found][chosen], documents.column("slice")[0].as_py() if documents.num_rows else 0, []
+    for group in by_group(bucket):
+        text = own.data[gather(own.starts[chosen[group]], pieces["length"][group])]
+        rows.append((int(bucket[group[0]]), number, pieces[group].tobytes(), len(text), pa.compress(text.tobytes(), "zstd", asbytes=True)))
     return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, SENT.types)], names=SENT.names)
 
 
@@ -128,18 +181,17 @@ def answer(table: pa.Table) -> pa.Table:
     out = np.zeros(len(new), ANSWER)
     out["key"], out["start"], out["end"], out["first"] = pieces["key"][piece[at[new]]], within[new], within[end] + 1, first[at[new]]
     to = source[piece[at[new]]]
-    order = np.argsort(to, kind="stable")
-    cuts = np.flatnonzero(np.diff(to[order], prepend=-1))
-    parts = np.split(order, cuts[1:]) if len(cuts) else []
-    return pa.table({"slice": pa.array([int(to[p[0]]) for p in parts], pa.int64()), "answers": pa.array([out[p].tobytes() for p in parts], pa.binary())})
+    groups = by_group(to)
+    return pa.table({"slice": pa.array([int(to[g[0]]) for g in groups], pa.int64()), "answers": pa.array([out[g].tobytes() for g in groups], pa.binary())})
 
 
 def remove(documents: pa.Table, answers: pa.Table) -> pa.Table:
     """Apply the answers to the documents of a slice."""
     part = Slice(documents)
+    keys = part.keys()
     found = np.concatenate([np.zeros(0, ANSWER), *(np.frombuffer(a, ANSWER) for a in answers.column("answers").to_pylist())])
     found = found[np.argsort(found["key"], kind="stable")]
-    low, high = (np.searchsorted(found["key"], part.keys, side) for side in ("left", "right"))
+    low, high = (np.searchsorted(found["key"], keys, side) for side in ("left", "right"))
     piece, row = owner(high - low), gather(low, high - low)
     earlier = found["first"][row] < part.order[part.doc[piece]]
     piece, row = piece[earlier], row[earlier]
@@ -169,7 +221,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = int(size // SLICE) + 1
     sliced = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)).alias("slice")).groupBy("slice")
-    sent = sliced.applyInArrow(lambda t: send(t, slices), "bucket long, slice long, pieces binary, size long, text binary")
+    parts = "bucket long, slice long, parts binary"
+    offered = sliced.applyInArrow(lambda t: offer(t, slices), parts)
+    shared = offered.groupBy("bucket").applyInArrow(shared_parts, parts)
+    pieces = "bucket long, slice long, pieces binary, size long, text binary"
+    sent = sliced.cogroup(shared.groupBy("slice")).applyInArrow(lambda d, s: send(d, s, slices), pieces)
     answers = sent.groupBy("bucket").applyInArrow(answer, "slice long, answers binary")
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     return sliced.cogroup(answers.groupBy("slice")).applyInArrow(remove, result)
