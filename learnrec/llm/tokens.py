@@ -18,10 +18,10 @@ import pyarrow as pa
 from learnrec.llm.text_arrays import SPACE, codes, gather, strings
 
 #: Bytes of text encoded together; repeated words are looked up once in them.
-TOKEN_SLICE_BYTES = 6 << 20
+TOKEN_SLICE_BYTES = 8 << 20
 
 #: Pieces whose ids a worker keeps between batches; later ones are encoded anew.
-KEPT_PIECES = 200_000
+KEPT_PIECES = 500_000
 
 
 class PieceIds:
