@@ -106,7 +106,9 @@ def oddness(match: Column, symbols: str) -> Column:
         uses = F.aggregate(
             F.split(F.lit(symbols), ""), F.lit(0.0), lambda s, c: s + F.pow(n - F.length(F.replace(text, c, F.lit(""))), F.lit(2.0))
         )
-        uneven = (uses * size / n - n - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
+        freedom = size - 1
+        # The cube root of a chi-squared value is close to normal.
+        uneven = (F.cbrt((uses * size / n - n) / freedom) - (1 - 2 / (9 * freedom))) / (2 / (9 * freedom)) ** 0.5
         pairs = F.zip_with(
             F.slice(values, F.lit(1), F.size(values) - 1),
             F.slice(values, F.lit(2), F.size(values) - 1),
@@ -117,9 +119,8 @@ def oddness(match: Column, symbols: str) -> Column:
         runs = (turns - (n - 1) / 2) / F.sqrt((n - 1) / 4)
         serial = products / ((size * size - 1) / 12) / F.sqrt(n - 1)
         chances = [tail(uneven), 2 * tail(F.abs(runs)), 2 * tail(F.abs(serial))]
-        # Fisher's sum of logarithms; for three tests its tail has this closed form.
-        half = -reduce(lambda a, b: a + b, [F.log(F.least(F.greatest(c, F.lit(1e-30)), F.lit(1.0))) for c in chances])
-        return _bound(half, lambda h: h - F.log(1 + h + h * h / 2))
+        # Three times the least chance bounds the chance of all three, however they depend on each other.
+        return -F.log(F.least(F.greatest(3 * F.least(*chances), F.lit(1e-30)), F.lit(1.0)))
 
     values = F.transform(F.split(text, ""), lambda c: F.position(c, F.lit(symbols)).cast("double") - (size + 1) / 2)
     return _bound(values, combined)
