@@ -20,8 +20,8 @@ ACTIVITY_THRESHOLD = 2 ** 1.55
 # Three-letter English month abbreviations, January to December.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-_PRINTED_DATE = r"^([A-Z][a-z]{2}) ([0-9]{1,2}), ([0-9]{4})$"
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+_PRINTED_DATE = r"^([A-Z][a-z]{2}) ([0-9]{1,2}), ([0-9]{4})\z"
+_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 

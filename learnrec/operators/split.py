@@ -10,7 +10,7 @@ pair can fall into both halves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnrec import DEFAULT_SEED, DEFAULT_TRAIN_FRACTION
@@ -58,10 +58,13 @@ def split_random(
     hot_threshold: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Label rows with the same exact quota, drawn by a seeded row hash."""
-    draw = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in ratings.columns])
-    order = [draw.asc(), *time_order(user_col)]
-    positioned = group_row_number(ratings, [user_col], order, hot_threshold=hot_threshold)
-    return _label(positioned, fraction)
+    # Identical rows are numbered, so that each of them is drawn on its own.
+    copy = F.row_number().over(Window.partitionBy(*ratings.columns).orderBy(F.lit(0)))
+    numbered = ratings.withColumn("_copy", copy)
+    draw = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in numbered.columns])
+    order = [draw.asc(), *time_order(user_col), F.col("_copy")]
+    positioned = group_row_number(numbered, [user_col], order, hot_threshold=hot_threshold)
+    return _label(positioned, fraction).drop("_copy")
 
 
 def training_rows(split: DataFrame) -> DataFrame:

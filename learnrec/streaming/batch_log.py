@@ -43,11 +43,16 @@ def committed_batches(spark: SparkSession, table_dir: str) -> list[tuple[str, st
     return out
 
 
-def read_part(spark: SparkSession, table_dir: str, part: str, schema) -> DataFrame:
-    """All committed rows of ``part`` with their ``batch`` number."""
+def read_part(spark: SparkSession, table_dir: str, part: str, schema, before: int | None = None) -> DataFrame:
+    """All committed rows of ``part`` with their ``batch`` number.
+
+    ``before`` leaves out that batch and later ones: a batch that is replayed after
+    a stop may have been committed already.
+    """
     paths = [
         f"{table_dir}/{part}/batch={name}/attempt={attempt}"
         for name, attempt in committed_batches(spark, table_dir)
+        if before is None or int(name) < before
     ]
     if not paths:
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("long"))

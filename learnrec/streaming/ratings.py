@@ -30,11 +30,11 @@ def stream_location(spark: SparkSession, name: str, source: str) -> str:
 
 
 def rating_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """The rating log of ``data_dir`` as a stream of new files."""
-    reader = spark.readStream.schema(LEARNER_RATINGS).option("pathGlobFilter", "learner_ratings*.parquet")
+    """The rating log of ``data_dir`` as a stream of new files, alone or in folders of part files."""
+    reader = spark.readStream.schema(LEARNER_RATINGS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir}/learner_ratings*.parquet")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -99,7 +99,7 @@ def item_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         courses = batch.select("course_id").distinct()
-        earlier = read_part(spark, loc, "cells", CELL_STATE).join(courses, "course_id", "left_semi")
+        earlier = read_part(spark, loc, "cells", CELL_STATE, batch_id).join(courses, "course_id", "left_semi")
         touched = latest_per_key(
             earlier.unionByName(batch.withColumn("batch", F.lit(int(batch_id)).cast("long"))),
             ["user_id", "course_id"],
@@ -169,7 +169,7 @@ def daily_course_ratings_late(spark: SparkSession, data_dir: str) -> DataFrame:
     late = stream.where(~on_time | F.col("rated_at").isNull())
     run_available(late.writeStream.format("parquet").option("path", f"{loc}/late"), f"{loc}/_checkpoint_late")
     emitted = spark.read.schema(DAILY).parquet(f"{loc}/daily")
-    ratings = spark.read.schema(LEARNER_RATINGS).parquet(f"{data_dir}/learner_ratings.parquet")
+    ratings = spark.read.schema(LEARNER_RATINGS).parquet(f"{data_dir}/learner_ratings*.parquet")
     still_open = (
         ratings.where(_on_time())
         .groupBy("course_id", F.to_date("rated_at").alias("day"))
@@ -210,10 +210,10 @@ def recs_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        log = read_part(spark, loc, "log", LEARNER_RATINGS).drop("batch").unionByName(batch)
+        log = read_part(spark, loc, "log", LEARNER_RATINGS, batch_id).drop("batch").unionByName(batch)
         data = training.from_ratings(log)
         neighbours = item_neighbours(data)
-        before = read_part(spark, loc, "neighbours", NEIGHBOURS)
+        before = read_part(spark, loc, "neighbours", NEIGHBOURS, batch_id)
         if before.isEmpty():
             affected = data.cells.select("user_id").distinct()
         else:

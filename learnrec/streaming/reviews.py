@@ -30,7 +30,7 @@ QUARANTINE = T.StructType([*COURSE_REVIEWS.fields, T.StructField("reason", T.Str
 
 
 def review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.readStream.schema(COURSE_REVIEWS).option("pathGlobFilter", "course_reviews*.parquet").parquet(data_dir)
+    return spark.readStream.schema(COURSE_REVIEWS).parquet(f"{data_dir}/course_reviews*.parquet")
 
 
 def split_reviews(batch: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 from pathlib import Path
 
+import pytest
+
 from learnrec.plans import files
 from learnrec.sources import files as io
 from oracle import assert_same, duck
@@ -18,6 +21,8 @@ def test_lenient_csv_edge_cases(spark):
         "reviews,reviewers,date_reviews,rating,course_id\n"
         "fine,By A,\"Feb 3, 2019\",5.0,c1\n"
         "extra,By B,d,1.0,c2,x\n"
+        "empty,By B,d,1.0,c2,\n"
+        "more,By B,d,1.0,c2,,x\n"
         "short,By C,Mar 1 2019\n"
         "\"two\nlines\",By D,,2.0,c3\n"
         "\"say \"\"hi\"\"\",\"\",d,3.0,c4\n",
@@ -45,16 +50,22 @@ def test_keyed_json_round_trip(spark, odd):
     assert_same(files.json_keyed_sink(spark, odd), duck(odd, "SELECT * FROM course_meta"))
 
 
-def test_keyed_json_single_object(spark, sf001):
-    meta = files.tables.course_meta(spark, sf001)
-    folder = tempfile.mkdtemp(prefix="json-")
-    io.write_keyed_catalog(meta, folder, buckets=1)
-    from learnrec.sources.store import latest_committed
+def test_keyed_json_is_one_object(spark, sf001):
+    names = files.tables.learner_names(spark, sf001)
+    data = io.write_keyed_names(names, tempfile.mkdtemp(prefix="json-"))
+    parts = sorted(Path(data.replace("file:", "")).glob("part-*"))
+    whole = json.loads("".join(p.read_text(encoding="utf-8") for p in parts))
+    assert whole == {str(r.user_id): r.reviewer for r in names.collect()}
+
 
-    data = latest_committed(spark, folder)
-    lines = [line for p in Path(data.replace("file:", "")).glob("part-*") for line in p.read_text().splitlines()]
-    assert len(lines) == 1 and lines[0].startswith("{")
-    assert_same(files.scan_keyed_catalog(spark, data), duck(sf001, "SELECT * FROM course_meta"))
+def test_typed_csv_fails_on_a_bad_value_whatever_is_read(spark, tmp_path):
+    # A made-up log with a broken rating.
+    text = "user_id,course_id,rating,rated_at,logged_at\n1,2,abc,,2020-01-01 00:00:00.000000\n"
+    (tmp_path / "log.csv").write_text(text, encoding="utf-8")
+    rows = io.read_typed_csv(spark, str(tmp_path))
+    for use in (rows.count, rows.select("user_id").collect):
+        with pytest.raises(Exception, match="MALFORMED|FAILFAST"):
+            use()
 
 
 def test_uncommitted_version_is_invisible(spark, tmp_path):

@@ -79,13 +79,13 @@ def test_name_cleaning_rules(spark):
 
 def test_date_parsing_rules(spark):
     texts = ["Feb 3, 2019", "Feb 03, 2019", "2019-02-03", "feb 3, 2019", "31/02/2019", "Feb 30, 2019",
-             "N/A", "", None, " Feb 3, 2019", "2019-02-30", "Sept 3, 2019"]
+             "N/A", "", None, " Feb 3, 2019", "2019-02-30", "Sept 3, 2019", "Feb 3, 2019\n", "2019-02-03\n"]
     df = spark.createDataFrame([(t,) for t in texts], "d string")
     got = [r[0] for r in df.select(parse_review_date("d")).collect()]
     import datetime
 
     day = datetime.datetime(2019, 2, 3)
-    assert got == [day, day, day, None, None, None, None, None, None, None, None, None]
+    assert got == [day] * 3 + [None] * 11
 
 
 def test_activity_threshold_is_inclusive(spark):

@@ -150,3 +150,12 @@ def test_no_hits_gives_zero_metrics(small):
     nothing = small.cells.where(F.lit(False)).select("user_id", "course_id")
     m = metrics(nothing, small.train, small.test).first()
     assert (m.precision, m.recall, m.f1) == (0.0, 0.0, 0.0)
+
+
+def test_repeated_rows_are_drawn_independently(spark):
+    from learnrec.operators.split import split_random
+
+    rows = spark.range(40).selectExpr("1L user_id", "2L course_id", "3D rating", "timestamp_ntz'2020-01-01' rated_at", "timestamp_ntz'2020-01-02' logged_at")
+    other = rows.withColumn("course_id", F.lit(5).cast("long"))
+    drawn = split_random(rows.unionByName(other), 0.5).groupBy("course_id", "split").count().collect()
+    assert len(drawn) == 4 and sum(r["count"] for r in drawn if r["split"] == "train") == 40

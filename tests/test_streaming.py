@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from learnrec.streaming import ratings, reviews, streaming_sql
@@ -57,3 +62,34 @@ def test_streams_resume_across_arrivals(spark, odd, tmp_path):
     for job in jobs:
         sql = expected[job].replace("FROM learner_ratings", f"FROM {both}")
         assert_same(job(spark, str(folder)), duck(odd, sql))
+    # A stop just before the stream notes its last batch as done makes it run that batch again.
+    for job, name in zip(jobs, ("cells", "course_stats", "item_lists")):
+        location = Path(ratings.stream_location(spark, name, str(folder)).removeprefix("file:"))
+        last = max((location / "_checkpoint" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+        last.unlink()
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+        sql = expected[job].replace("FROM learner_ratings", f"FROM {both}")
+        assert_same(job(spark, str(folder)), duck(odd, sql))
+
+
+def test_streams_read_tables_stored_as_folders(spark, odd, tmp_path):
+    for table in ("learner_ratings", "course_reviews"):
+        spark.read.parquet(f"{odd}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for module, job, sql in CASES[:1] + CASES[3:4] + CASES[5:6]:
+        assert_same(getattr(module, job)(spark, str(tmp_path)), duck(odd, getattr(streaming_sql, sql)))
+
+
+def test_published_tables_outlive_the_session(spark, tmp_path):
+    script = """
+import sys
+from pyspark.sql import SparkSession
+from learnrec.sources import store
+spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+         .config("spark.checkpoint.dir", sys.argv[1]).getOrCreate())
+place = store.table_location(spark, "numbers")
+print("FOUND", store.latest_committed(spark, place) and store.read_committed(spark, place).count())
+store.write_committed(spark.range(3), place)
+"""
+    env = os.environ | {"PYTHONPATH": str(Path(__file__).resolve().parents[1])}
+    run = lambda: subprocess.run([sys.executable, "-c", script, str(tmp_path)], env=env, capture_output=True, text=True).stdout
+    assert [run().split("FOUND ")[1].strip() for _ in range(2)] == ["None", "3"]
