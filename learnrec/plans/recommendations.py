@@ -51,6 +51,12 @@ def split_ordered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_ordered(tables.ratings(spark, data_dir))
 
 
+def split_course_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the earliest two thirds of each course's ratings as training rows."""
+    order = [F.col("rated_at").asc_nulls_last(), F.col("user_id"), F.col("rating"), F.col("logged_at")]
+    return split_ordered(tables.ratings(spark, data_dir), user_col="course_id", order=order)
+
+
 def split_random_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_random(tables.ratings(spark, data_dir))
 
@@ -139,6 +145,11 @@ def unseen_item_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_lists(training.load(spark, data_dir), keep_seen=False)
 
 
+def unseen_user_recs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-based lists without the courses that the learner rated in training."""
+    return user_lists(training.load(spark, data_dir), keep_seen=False)
+
+
 def cold_start_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     data = training.load(spark, data_dir)
     names = tables.learner_names(spark, data_dir)

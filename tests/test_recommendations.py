@@ -159,3 +159,13 @@ def test_repeated_rows_are_drawn_independently(spark):
     other = rows.withColumn("course_id", F.lit(5).cast("long"))
     drawn = split_random(rows.unionByName(other), 0.5).groupBy("course_id", "split").count().collect()
     assert len(drawn) == 4 and sum(r["count"] for r in drawn if r["split"] == "train") == 40
+
+
+def test_course_split_and_unseen_user_lists(spark, sf001):
+    split = recommendations.split_course_rows(spark, sf001)
+    sizes = split.groupBy("course_id").agg(F.count("*").alias("n"), F.count_if(F.col("split") == "train").alias("train"))
+    assert all(r["train"] == round(r["n"] * 2 / 3) for r in sizes.collect())
+    cells = training.load(spark, sf001).cells
+    lists = recommendations.unseen_user_recs(spark, sf001)
+    assert lists.count() > 0
+    assert lists.join(cells, ["user_id", "course_id"]).count() == 0
