@@ -1,7 +1,8 @@
 """Token ids of whole texts from public vocabularies, encoded piece by piece.
 
 A vocabulary's split rule never joins a visible character with the white space
-after it, so a text can be cut there and its pieces encoded on their own.  Each
+after it, nor a letter with the full stop or comma after it, so a text can be cut
+there and its pieces encoded on their own.  Each
 distinct piece is encoded once per worker process: natural text repeats most of
 its words, which makes this several times faster than encoding every text.
 """
@@ -23,6 +24,11 @@ TOKEN_SLICE_BYTES = 8 << 20
 #: Pieces whose ids a worker keeps between batches; later ones are encoded anew.
 KEPT_PIECES = 500_000
 
+#: Signs that end a word, and the letters that a text is cut after when one of these follows.
+WORD_END, ASCII_LETTER = np.zeros(256, bool), np.zeros(256, bool)
+WORD_END[list(b".,;:!?)")] = True
+ASCII_LETTER[[b for b in range(128) if chr(b).isalpha()]] = True
+
 
 class PieceIds:
     """Ids of distinct pieces: ``encode`` maps a list of strings to lists of ids."""
@@ -75,7 +81,7 @@ def tokenizer_ids(path: str) -> PieceIds:
 
 
 def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Offsets of pieces: each text is cut between a visible character and white space.
+    """Offsets of pieces: each text is cut between a visible character and white space, and between a letter and a word end.
 
     White space beyond ASCII is never told from a letter by one byte, so a cut
     after a character is made only where its first byte excludes white space.
@@ -85,7 +91,7 @@ def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     ascii_seen = (back[0] > 0x20) & (back[0] < 0x7F)
     two = (back[0] >= 0x80) & (back[1] >= 0xC3) & (back[1] <= 0xDF)
     three = (back[0] >= 0x80) & (back[1] >= 0x80) & (back[1] < 0xC0) & (back[2] >= 0xE4) & (back[2] <= 0xEF)
-    cut = np.append(space & (ascii_seen | two | three), True)
+    cut = np.append((space & (ascii_seen | two | three)) | (WORD_END[data] & ASCII_LETTER[back[0]]), True)
     cut[offsets] = True
     return np.flatnonzero(cut)
 
