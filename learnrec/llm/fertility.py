@@ -35,6 +35,8 @@ WIDTH = 3.5
 #: Least relative deviation to assume, and how much wider the band of a language with few texts is.
 LEAST_SPREAD, FEW_TEXTS = 0.01, 8
 MOST_BYTE_SHARE = 0.2
+#: Parts that the texts of one language are dealt into when they meet their band.
+PARTS = 64
 
 #: First bytes (from, to) of each script's letters.
 FIRST_BYTES = {
@@ -187,4 +189,8 @@ def judge_quality(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
         spread = F.greatest((high - low) / 1.35, LEAST_SPREAD * middle) * (1 + FEW_TEXTS / F.col("texts"))
         fits &= F.col(m) >= middle - WIDTH * spread
     kept = ~F.col("base_failed") & F.coalesce(fits, F.lit(False))
-    return measured.join(bands, "band", "left").withColumn("kept", kept).drop("band", "texts", *(f"{m}_quartiles" for m in measures))
+    # Most texts may be in one language: each part of them meets its own copy of the band.
+    dealt = measured.withColumn("part", F.pmod("text_key", F.lit(PARTS)))
+    copies = bands.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    judged = dealt.join(copies, ["band", "part"], "left").withColumn("kept", kept)
+    return judged.drop("band", "part", "texts", *(f"{m}_quartiles" for m in measures))

@@ -198,6 +198,19 @@ def test_secrets_are_found_and_masked(spark, none):
     assert secrets.find_secrets(none).count() == 0
 
 
+def test_nearly_all_random_keys_are_found(spark):
+    """The limit allows one random string in a hundred to be dropped, so many keys are judged together."""
+    rng = random.Random(2)
+    symbols = {"0123456789ABCDEF": 64, secrets.ENCODINGS["base32"][1].upper(): 52, secrets.ENCODINGS["base64"][1]: 64}
+    keys = ["".join(rng.choices(s, k=n)) for s, n in symbols.items() for _ in range(400)]  # made up for the test
+    plain = ["".join(w.title() for w in prose(rng, 2).split() * 6) + "1" for _ in range(100)]
+    rows = [(i, f"see {t} here") for i, t in enumerate([*keys, *plain])]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).where("size(secrets) > 0")
+    ids = [r["doc_id"] for r in found.select("doc_id").collect()]
+    assert sum(i < len(keys) for i in ids) >= 0.97 * len(keys)
+    assert sum(i >= len(keys) for i in ids) <= 0.1 * len(plain)
+
+
 def test_languages_are_told_apart(spark, docs, none):
     rng = random.Random(3)
     word = {"aa": "abcde", "bb": "vwxyz"}
