@@ -7,9 +7,9 @@ positions come from range partitioning: the sorted partitions are checkpointed
 are counted, and each row's position is its partition's offset plus its place
 inside the partition.  Only one count per partition reaches the Spark driver.
 
-``group_row_number`` uses a plain window for ordinary groups and the range
-method for groups above ``hot_threshold`` rows, so a key holding a large share
-of all rows is spread over many tasks.
+``group_row_number`` also cuts the rows into ranges, numbers the piece of a group
+in each range, and adds the sizes of the group's earlier pieces.  A key holding a
+large share of all rows is thus spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,9 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnrec.sources.store import shared_dir
-
-HOT_GROUP_ROWS = 200_000
+from learnrec.sources.store import checkpointed, shared_dir
 
 
 def _as_columns(cols: Sequence[str | Column]) -> list[Column]:
@@ -68,32 +66,23 @@ def group_row_number(
     order: Sequence[str | Column],
     pos_col: str = "pos",
     size_col: str = "group_n",
-    hot_threshold: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``pos_col`` (1-based position inside the group) and ``size_col``.
 
-    Group sizes come from an aggregate with map-side combining; groups of at
-    most ``hot_threshold`` rows are numbered with a window, larger ones by
-    range-partitioned global positions, so no task holds a whole hot group.
+    Rows are range-partitioned by group and order, so a group's rows in one range
+    all come before those in the next one.  Rows without a group are left out.
     """
-    group = list(group)
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias(size_col)).checkpoint(eager=True)
-    sized = df.join(sizes, group)
-    window = Window.partitionBy(*group).orderBy(*_as_columns(order))
-    if sizes.where(F.col(size_col) > hot_threshold).isEmpty():
-        return sized.withColumn(pos_col, F.row_number().over(window).cast("long"))
-    cold = sized.where(F.col(size_col) <= hot_threshold).withColumn(
-        pos_col, F.row_number().over(window).cast("long")
-    )
-    hot = sized.where(F.col(size_col) > hot_threshold)
-    indexed = global_row_index(hot, [*[F.col(g) for g in group], *_as_columns(order)], "_gidx")
-    starts = indexed.groupBy(*group).agg(F.min("_gidx").alias("_gstart"))
-    hot_pos = (
-        indexed.join(starts, group)
-        .withColumn(pos_col, F.col("_gidx") - F.col("_gstart") + 1)
-        .drop("_gidx", "_gstart")
-    )
-    return cold.unionByName(hot_pos)
+    keys, order_cols = [*group, "_range"], _as_columns(order)
+    ranged = df.repartitionByRange(*[F.col(g) for g in group], *order_cols)
+    # Stored, so that a lost executor cannot draw the ranges anew.
+    ranged = checkpointed(ranged.withColumn("_range", F.spark_partition_id()))
+    pieces = ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    of_group = Window.partitionBy(*group)
+    earlier = F.sum("_n").over(of_group.orderBy("_range")) - F.col("_n")
+    pieces = pieces.select(*keys, earlier.alias("_earlier"), F.sum("_n").over(of_group).alias(size_col))
+    inside = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols))
+    numbered = ranged.withColumn(pos_col, inside).join(pieces, keys)
+    return numbered.withColumn(pos_col, F.col(pos_col) + F.col("_earlier")).select(*df.columns, size_col, pos_col)
 
 
 def top_n_per_group(

@@ -22,17 +22,8 @@ from learnrec.operators.positions import top_n_per_group
 from learnrec.operators.similarity import rounded
 
 SCORE_DECIMALS = 9
-# Neighbour tables up to this many rows are broadcast to the scoring join.
-BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The count is cheap for the checkpointed neighbour tables passed here;
-    larger tables are left to a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
+# Parts that the ratings of one course are dealt into when they meet its neighbours.
+PARTS = 8
 
 
 def rank_scores(
@@ -52,15 +43,18 @@ def item_cf_scores(
     user_col: str = "user_id",
     item_col: str = "course_id",
 ) -> DataFrame:
-    """Scores from rated items' neighbour lists ``(item, neighbour_id, similarity)``."""
-    votes = bounded_broadcast(
-        item_neighbours.select(F.col(item_col).alias("_src"), F.col("neighbour_id").alias("_dst"), "similarity")
-    )
-    return (
-        cells.join(votes, cells[item_col] == votes["_src"])
-        .groupBy(user_col, "_dst")
-        .agg((F.sum(F.col("similarity") * F.col("rating")) / F.lit(float(k))).alias("score"))
-        .withColumnRenamed("_dst", item_col)
+    """Scores from rated items' neighbour lists ``(item, neighbour_id, similarity)``.
+
+    An item's short list travels as one row.  A copy of it goes to each part of the
+    item's ratings, so an item that most users rated is spread over several tasks.
+    """
+    vote = F.struct(F.col("neighbour_id").alias("id"), "similarity")
+    lists = item_neighbours.groupBy(F.col(item_col).alias("_src")).agg(F.collect_list(vote).alias("_votes"))
+    lists = lists.withColumn("_part", F.explode(F.array(*map(F.lit, range(PARTS)))))
+    dealt = cells.select(user_col, F.col(item_col).alias("_src"), "rating", F.pmod(F.hash(user_col), F.lit(PARTS)).alias("_part"))
+    votes = dealt.join(lists, ["_src", "_part"]).select(user_col, "rating", F.inline("_votes"))
+    return votes.groupBy(user_col, F.col("id").alias(item_col)).agg(
+        (F.sum(F.col("similarity") * F.col("rating")) / F.lit(float(k))).alias("score")
     )
 
 

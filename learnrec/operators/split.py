@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnrec import DEFAULT_SEED, DEFAULT_TRAIN_FRACTION
-from learnrec.operators.positions import HOT_GROUP_ROWS, group_row_number
+from learnrec.operators.positions import group_row_number
 
 TIME_ORDER = ("rated_at", "course_id", "rating", "logged_at")
 
@@ -41,13 +41,9 @@ def split_ordered(
     fraction: float = DEFAULT_TRAIN_FRACTION,
     user_col: str = "user_id",
     order: list[Column] | None = None,
-    hot_threshold: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Label every row 'train' or 'test': the first rows in time train."""
-    positioned = group_row_number(
-        ratings, [user_col], order or time_order(user_col), hot_threshold=hot_threshold
-    )
-    return _label(positioned, fraction)
+    return _label(group_row_number(ratings, [user_col], order or time_order(user_col)), fraction)
 
 
 def split_random(
@@ -55,7 +51,6 @@ def split_random(
     fraction: float = DEFAULT_TRAIN_FRACTION,
     seed: int = DEFAULT_SEED,
     user_col: str = "user_id",
-    hot_threshold: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Label rows with the same exact quota, drawn by a seeded row hash."""
     # Identical rows are numbered, so that each of them is drawn on its own.
@@ -63,7 +58,7 @@ def split_random(
     numbered = ratings.withColumn("_copy", copy)
     draw = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in numbered.columns])
     order = [draw.asc(), *time_order(user_col), F.col("_copy")]
-    positioned = group_row_number(numbered, [user_col], order, hot_threshold=hot_threshold)
+    positioned = group_row_number(numbered, [user_col], order)
     return _label(positioned, fraction).drop("_copy")
 
 

@@ -20,20 +20,21 @@ def test_global_index_is_gap_free_and_ordered(spark, sf001):
     assert keys == sorted(keys)
 
 
-def test_hot_groups_number_like_a_window(spark, odd):
-    df = tables.ratings(spark, odd)
+@pytest.mark.parametrize("learners", [1, 1_000_000])
+def test_groups_number_like_a_window(spark, odd, learners):
+    """Also where one learner has all rows."""
+    df = tables.ratings(spark, odd).withColumn("user_id", F.col("user_id") % learners)
     order = time_order()
     plain = df.withColumn("pos", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
-    split = group_row_number(df, ["user_id"], order, hot_threshold=3)
+    split = group_row_number(df, ["user_id"], order)
     key = ["user_id", "course_id", "rating", "rated_at", "logged_at", "pos"]
     assert plain.select(*key).exceptAll(split.select(*key)).count() == 0
     assert split.count() == df.count()
 
 
-@pytest.mark.parametrize("hot", [2, 1_000_000])
-def test_split_quotas_are_exact(spark, odd, hot):
+def test_split_quotas_are_exact(spark, odd):
     df = tables.ratings(spark, odd)
-    for split in (split_ordered(df, hot_threshold=hot), split_random(df, hot_threshold=hot)):
+    for split in (split_ordered(df), split_random(df)):
         per_user = split.groupBy("user_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).alias("t")
         ).collect()
