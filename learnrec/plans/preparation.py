@@ -18,7 +18,7 @@ from learnrec.operators import prepare as prep
 from learnrec.operators import profiling as prof
 from learnrec.operators.split import split_ordered
 from learnrec.sources import tables
-from learnrec.sources.store import keyed_location, write_committed_set
+from learnrec.sources.store import checkpointed, keyed_location, write_committed_set
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -69,7 +69,8 @@ def ratings_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_outputs(reviews: DataFrame, listing: DataFrame) -> dict[str, DataFrame]:
     """The four prepared tables, as DataFrames."""
-    encoded, users, courses = prep.encode(prep.active(reviews))
+    # Stored, because both dictionaries and two sorted outputs read the active reviews.
+    encoded, users, courses = prep.encode(checkpointed(prep.active(reviews)))
     dated = encoded.withColumn("reviewed_at", parse_review_date("date_reviews"))
     by_date = [F.col("reviewed_at").asc_nulls_last(), F.col("user_id"), F.col("course_id"), F.col("rating")]
     return {
