@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 
 from learnrec.llm.text_arrays import gather, mixed, owner, slices, utf8, utf8_lines, words
 
-BUCKETS = 1 << 18
+BUCKETS = 1 << 20
 WIDTH = 8
 GRAMS = (3, 4, 5, 6)
 #: Most training texts of each class; whole texts of this many rows reach the driver.
 MOST_OF_CLASS = 2000
-#: N-grams that get a vector, and in how many training texts they must occur.
-KEPT, LEAST_TEXTS = 200, 8
-STEPS, RATE, DECAY = 150, 0.01, 1e-3
+#: N-grams of a single training text get no vector: they tell that text from all others, not its class.
+LEAST_TEXTS = 2
+#: Variance of all scaled shares of a text together.
+VARIANCE = 200
+STEPS, RATE, DECAY = 50, 0.1, 1e-2
 
 
 def subwords(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,47 +73,52 @@ def text_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def train(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, float]:
     """Fit on whole texts; returns the log odds that each bucket adds, and those of an empty text.
 
-    The classes weigh the same.  Only the ``KEPT`` n-grams that the first step of
-    training would move most get a vector.  With two classes, a softmax over the
-    mean of the vectors depends on one number for each bucket, so only this is kept.
+    The classes weigh the same.  Every n-gram of two or more texts has a vector.
+    Weight decay holds back those whose shares hardly differ between the classes:
+    shares are scaled by how many standard errors the class means lie apart, so
+    that chance finds among many n-grams stay small.  With two classes, a softmax
+    over the mean of the vectors depends on one number for each bucket, so only
+    this is kept, and the layer is the difference of its two columns.
     """
     n = len(texts)
     if not 0 < toxic.sum() < n:
         return np.zeros(BUCKETS, np.float32), 6.0 if n and toxic.all() else -6.0
     text, bucket, share = text_shares(texts)
     weight = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (n - toxic.sum()))
-    mean = np.bincount(bucket, share, BUCKETS) / n
-    spread = np.sqrt(np.maximum(np.bincount(bucket, share.astype(float) ** 2, BUCKETS) / n - mean**2, 0))
-    first_step = np.abs(np.bincount(bucket, share * (weight * np.where(toxic, 1, -1))[text], BUCKETS)) / np.maximum(spread, 1e-12)
-    first_step[np.bincount(bucket, minlength=BUCKETS) < LEAST_TEXTS] = 0
-    kept = np.sort(np.argsort(-first_step, kind="stable")[:KEPT])
-    kept = kept[first_step[kept] > 0]
+    kept = np.flatnonzero(np.bincount(bucket, minlength=BUCKETS) >= LEAST_TEXTS)
     column = np.full(BUCKETS, -1)
     column[kept] = np.arange(len(kept))
     inside = column[bucket] >= 0
-    shares = np.zeros((n, len(kept)), np.float32)
-    shares[text[inside], column[bucket[inside]]] = share[inside]
-    shares = (shares - mean[kept].astype(np.float32)) / spread[kept].astype(np.float32)
+    text, column, share = text[inside].astype(np.int64), column[bucket[inside]], share[inside].astype(float)
+    of_column = lambda values: np.bincount(column, values, len(kept))
+    mean = of_column(share) / n
+    spread = np.sqrt(np.maximum(of_column(share**2) / n - mean**2, 1e-24))
+    apart = 2 * np.abs(of_column(share * (weight * np.where(toxic, 1, -1))[text])) / spread
+    errors = apart / np.sqrt(1 / toxic.sum() + 1 / (n - toxic.sum()))
+    scale = np.maximum(errors, 1e-3) ** 2 / np.sqrt(spread)
+    scale *= np.sqrt(VARIANCE / max(np.sum((spread * scale) ** 2), 1e-24))
+    share *= scale[column]
+    mean *= scale
 
     random = np.random.default_rng(7)
-    vectors = random.normal(0, 0.01, (len(kept), WIDTH)).astype(np.float32)
-    layer, bias = random.normal(0, 0.3, (WIDTH, 2)).astype(np.float32), np.zeros(2, np.float32)
-    wanted = np.stack([~toxic, toxic], axis=1)
+    vectors, layer, bias = random.normal(0, 0.01, (len(kept), WIDTH)), random.normal(0, 1, WIDTH), np.zeros(1)
+    layer /= np.linalg.norm(layer)
     parts = [vectors, layer, bias]
-    moving = [[np.zeros_like(x), np.zeros_like(x)] for x in parts]
-    for step in range(1, STEPS + 1):
-        means = shares @ vectors
-        scores = means @ layer + bias
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        error = ((odds / odds.sum(axis=1, keepdims=True) - wanted) * weight[:, None]).astype(np.float32)
-        slopes = (shares.T @ (error @ layer.T) + DECAY * vectors, means.T @ error + DECAY * layer, error.sum(axis=0))
-        for part, (pace, square), slope in zip(parts, moving, slopes):
-            pace += 0.1 * (slope - pace)
-            square += 0.01 * (slope**2 - square)
-            part -= RATE * (pace / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    of_bucket = np.zeros(BUCKETS)
-    of_bucket[kept] = vectors @ (layer[:, 1] - layer[:, 0]) / spread[kept]
-    return of_bucket.astype(np.float32), float(bias[1] - bias[0] - of_bucket @ mean)
+    moving = [np.zeros_like(x) for x in parts]
+    for _ in range(STEPS):
+        odds = vectors @ layer
+        scores = np.bincount(text, share * odds[column], n) - mean @ odds + bias
+        error = (1 / (1 + np.exp(-np.clip(scores, -50, 50))) - toxic) * weight
+        slope = of_column(share * error[text]) - mean * error.sum()
+        slopes = (np.outer(slope, layer) + DECAY * vectors, vectors.T @ slope + DECAY * layer, error.sum())
+        for part, pace, by in zip(parts, moving, slopes):
+            pace *= 0.9
+            pace -= RATE * by
+            part += pace
+    odds = vectors @ layer
+    of_bucket = np.zeros(BUCKETS, np.float32)
+    of_bucket[kept] = odds * scale
+    return of_bucket, float(bias[0] - mean @ odds)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_OF_CLASS) -> tuple[np.ndarray, float]:

@@ -238,6 +238,19 @@ def test_toxic_texts_score_high_with_unseen_spellings(spark, docs, none):
     assert toxicity.score_toxicity(none, toxicity.learn_toxicity(none, labels)).count() == 0
 
 
+def test_many_insults_of_several_languages_are_learned(spark):
+    rng = random.Random(8)
+    made_up = lambda letters, n: ["".join(rng.choices(letters, k=8)) for _ in range(n)]
+    alphabets = ["abcdeflmnorst", "àçéèêîôùœuvwxyz", "абвгдежзиклмнопр"]
+    plain, rude = [made_up(a, 800) for a in alphabets], [made_up(a, 50) for a in alphabets]  # no real insults
+    text = lambda i: " ".join(rng.choices(plain[i % 3], k=60) + rng.choices(rude[i % 3], k=3 * (i // 3 % 2)))
+    table = spark.createDataFrame([(i, text(i)) for i in range(1800)], "doc_id long, text string")
+    labels = table.where("doc_id < 1200").selectExpr("doc_id", "cast(doc_id div 3 % 2 as int) toxic")
+    scored = toxicity.score_toxicity(table.where("doc_id >= 1200"), toxicity.learn_toxicity(table, labels)).collect()
+    found = {kind: np.mean([r["score"] >= 0.5 for r in scored if r["doc_id"] // 3 % 2 == kind]) for kind in (0, 1)}
+    assert found[1] > 0.9 and found[0] < 0.05
+
+
 def test_resampling_prefers_the_target(spark, docs, none):
     rng = random.Random(6)
     rows = [(i, prose(rng, 60) if i % 2 else " ".join(rng.choices(["zip", "zap", "zop"], k=60))) for i in range(200)]
