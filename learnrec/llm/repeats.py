@@ -9,7 +9,10 @@ part and make one piece of text.  The corpus is cut into slices, which exchange
    documents have it; the answer names the first document with each stretch.
 
 So most text is never sent, and a passage that many documents share is compared
-once for each slice.
+once for each slice.  Where such a passage meets the differing text around it, each
+document has a piece of its own with the same part.  Parts with many pieces are
+therefore not compared in one place: their stretches are sent as hashes, each once
+for a slice, and spread by these hashes.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,8 @@ from learnrec.llm.text_arrays import gather, mixed, owner, utf8
 
 LENGTH, PART = 50, 24
 SLICE = 4 << 20
+#: A part with more pieces than this is compared by single stretches; at most 255, as counts are sent as bytes.
+MANY = 250
 LAST = np.iinfo(np.int64).max
 FACTORS = mixed(np.arange(1, 8, dtype=np.uint64)) | np.uint64(1)
 
@@ -32,6 +38,8 @@ FACTORS = mixed(np.arange(1, 8, dtype=np.uint64)) | np.uint64(1)
 PIECE = np.dtype([("key", "<u8"), ("length", "<i8"), ("first", "<i8"), ("last", "<i8")])
 #: An answer: stretches ``start`` to ``end`` - 1 of the piece were first seen in document ``first``.
 ANSWER = np.dtype([("key", "<u8"), ("start", "<i8"), ("end", "<i8"), ("first", "<i8")])
+#: A stretch sent on its own: its hash, and the first and last document of the slice that has it.
+STRETCH = np.dtype([("key", "<u8"), ("first", "<i8"), ("last", "<i8")])
 
 
 def eights(data: np.ndarray) -> np.ndarray:
@@ -86,9 +94,13 @@ class Slice:
         self.starts, self.doc, self.part = places[first], doc[first], least[first]
         self.lengths = np.diff(np.append(first, len(doc))) + LENGTH - 1
 
-    def keys(self) -> np.ndarray:
+    def hashes(self) -> np.ndarray:
+        """A hash of the stretch from each place on."""
+        return stretch_hashes(self.eight, max(len(self.data) - LENGTH + 1, 0))
+
+    def keys(self, hashes: np.ndarray) -> np.ndarray:
         """A hash of each piece."""
-        sums = np.cumsum(stretch_hashes(self.eight, max(len(self.data) - LENGTH + 1, 0)))
+        sums = np.cumsum(hashes)
         before = np.concatenate([np.zeros(1, np.uint64), sums])
         return before[self.starts + self.lengths - LENGTH + 1] - before[self.starts]
 
@@ -103,62 +115,122 @@ def by_group(group: np.ndarray) -> list[np.ndarray]:
     return np.split(order, cuts[1:]) if len(cuts) else []
 
 
+def joined(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    """All records in the binary values of ``column``."""
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x, kind) for x in column.to_pylist())])
+
+
+def once(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct key, the places of its first and its last document."""
+    order = np.lexsort((doc, keys))
+    first = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0])) if len(keys) else order
+    return (order[first], order[np.append(first[1:], len(keys)) - 1]) if len(keys) else (order, order)
+
+
 def offer(table: pa.Table, buckets: int) -> pa.Table:
-    """The distinct parts of a slice as short hashes, in one row for each bucket."""
-    number, parts = table.column("slice")[0].as_py(), np.unique(Slice(table).part)
+    """The distinct parts of a slice as short hashes, and how many pieces have them, in one row for each bucket."""
+    number, (parts, uses) = table.column("slice")[0].as_py(), np.unique(Slice(table).part, return_counts=True)
     bucket = (parts % np.uint64(buckets)).astype(np.int64)
     groups = by_group(bucket)
-    hashes = [np.unique((parts[g] >> np.uint64(32)).astype("<u4")).tobytes() for g in groups]
+    names, uses = (parts >> np.uint64(32)).astype("<u4"), np.minimum(uses, 255).astype(np.uint8)
+    # The parts are in order; of two with one name, the first is sent.
+    groups = [g[np.diff(names[g].astype(np.int64), prepend=-1) > 0] for g in groups]
     return pa.table(
         {
             "bucket": pa.array([int(bucket[g[0]]) for g in groups], pa.int64()),
             "slice": pa.array([number] * len(groups), pa.int64()),
-            "parts": pa.array(hashes, pa.binary()),
+            "parts": pa.array([names[g].tobytes() for g in groups], pa.binary()),
+            "uses": pa.array([uses[g].tobytes() for g in groups], pa.binary()),
         }
     )
 
 
-def shared_parts(table: pa.Table) -> pa.Table:
-    """For one bucket, tell each slice which of its parts another slice has too."""
+def shared_parts(table: pa.Table, most: int) -> pa.Table:
+    """For one bucket, tell each slice which of its parts another slice has too, and which of these have over ``most`` pieces."""
     hashes = [np.frombuffer(x, "<u4") for x in table.column("parts").to_pylist()]
-    ranked = np.sort(np.concatenate(hashes))
-    many = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
-    own = [np.intersect1d(x, many, assume_unique=True).tobytes() for x in hashes]
-    return pa.table({"bucket": table.column("bucket"), "slice": table.column("slice"), "parts": pa.array(own, pa.binary())})
+    ranked = np.sort(np.concatenate(hashes).astype(np.uint64) << np.uint64(8) | joined(table.column("uses"), np.uint8))
+    names = (ranked >> np.uint64(8)).astype("<u4")
+    starts = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+    again = np.diff(np.append(starts, len(names))) > 1
+    frequent = again & (np.add.reduceat(ranked & np.uint64(255), starts) > most)
+    own = [[np.intersect1d(x, names[starts[which]], assume_unique=True).tobytes() for x in hashes] for which in (again, frequent)]
+    return pa.table([table.column("bucket"), table.column("slice"), *(pa.array(x, pa.binary()) for x in own)], names=["bucket", "slice", "parts", "frequent"])
 
 
 def send(documents: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
-    """The distinct pieces with a part that another document has too, in one row for each bucket."""
+    """The distinct pieces with a part that another document has too, in one row for each bucket.
+
+    Pieces with a frequent part are sent as stretches, to the buckets of their hashes.
+    """
     own = Slice(documents)
     bucket = (own.part % np.uint64(buckets)).astype(np.int64)
-    names = [np.frombuffer(p, "<u4").astype(np.int64) for p in shared.column("parts").to_pylist()]
-    known = np.sort(np.concatenate([np.zeros(0, np.int64), *(b << 32 | p for b, p in zip(shared.column("bucket").to_pylist(), names))]))
     name = bucket << 32 | (own.part >> np.uint64(32)).astype(np.int64)
-    found = known[np.minimum(np.searchsorted(known, name), len(known) - 1)] == name if len(known) else np.zeros(len(name), bool)
+
+    def named(column: str) -> np.ndarray:
+        names = [np.frombuffer(p, "<u4").astype(np.int64) for p in shared.column(column).to_pylist()]
+        known = np.sort(np.concatenate([np.zeros(0, np.int64), *(b << 32 | p for b, p in zip(shared.column("bucket").to_pylist(), names))]))
+        return known[np.minimum(np.searchsorted(known, name), len(known) - 1)] == name if len(known) else np.zeros(len(name), bool)
+
+    found, frequent = named("parts"), named("frequent")
     order = np.argsort(own.part, kind="stable")
     again = own.part[order][1:] == own.part[order][:-1]  # within the slice
     found[order[1:][again]] = found[order[:-1][again]] = True
+    hashes = own.hashes()
+
+    counts = own.lengths[frequent] - LENGTH + 1
+    single, doc = hashes[gather(own.starts[frequent], counts)], np.repeat(own.doc[frequent], counts)
+    chosen, last = once(single, doc)  # documents are in order of their ids
+    stretches = np.zeros(len(chosen), STRETCH)
+    stretches["key"], stretches["first"], stretches["last"] = single[chosen], own.order[doc[chosen]], own.order[doc[last]]
+    to = (stretches["key"] % np.uint64(buckets)).astype(np.int64)
+    number = documents.column("slice")[0].as_py() if documents.num_rows else 0
+    rows = [(int(to[g[0]]), number, b"", 0, pa.compress(b"", "zstd", asbytes=True), stretches[g].tobytes()) for g in by_group(to)]
+
+    found &= ~frequent
     own.select(found)
-    keys = own.keys()
-    order = np.lexsort((own.doc, keys))  # documents are in order of their ids
-    first = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0])) if len(keys) else order
-    chosen, last = order[first], order[np.append(first[1:], len(keys)) - 1] if len(keys) else order
+    keys = own.keys(hashes)
+    chosen, last = once(keys, own.doc)
     pieces = np.zeros(len(chosen), PIECE)
     pieces["key"], pieces["length"] = keys[chosen], own.lengths[chosen]
     pieces["first"], pieces["last"] = own.order[own.doc[chosen]], own.order[own.doc[last]]
-    bucket, number, rows = bucket[found][chosen], documents.column("slice")[0].as_py() if documents.num_rows else 0, []
+    bucket = bucket[found][chosen]
     for group in by_group(bucket):
         text = own.data[gather(own.starts[chosen[group]], pieces["length"][group])]
-        rows.append((int(bucket[group[0]]), number, pieces[group].tobytes(), len(text), pa.compress(text.tobytes(), "zstd", asbytes=True)))
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, SENT.types)], names=SENT.names)
+        rows.append((int(bucket[group[0]]), number, pieces[group].tobytes(), len(text), pa.compress(text.tobytes(), "zstd", asbytes=True), b""))
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, SENT.types)], names=SENT.names)
 
 
-SENT = pa.schema([("bucket", pa.int64()), ("slice", pa.int64()), ("pieces", pa.binary()), ("size", pa.int64()), ("text", pa.binary())])
+SENT = pa.schema([("bucket", pa.int64()), ("slice", pa.int64()), ("pieces", pa.binary()), ("size", pa.int64()), ("text", pa.binary()), ("stretches", pa.binary())])
 
 
 def answer(table: pa.Table) -> pa.Table:
     """For one bucket, the first document of every stretch that a later document of some slice has too."""
+    kinds = [answer_pieces(table.filter(pc.field("size") > 0)), answer_stretches(table.filter(pc.field("size") == 0))]
+    rows = [(number, *(found if k == kind else b"" for k in (0, 1))) for kind, own in enumerate(kinds) for number, found in own]
+    types = [pa.int64(), pa.binary(), pa.binary()]
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 3, types)], names=["slice", "answers", "stretches"])
+
+
+def answer_stretches(table: pa.Table) -> list[tuple[int, bytes]]:
+    """The answers to stretches sent on their own, for each slice."""
+    stretches = joined(table.column("stretches"), STRETCH)
+    if not len(stretches):
+        return []
+    source = np.repeat(table.column("slice").to_numpy(), pc.binary_length(table.column("stretches")).to_numpy() // STRETCH.itemsize)
+    order = np.argsort(stretches["key"], kind="stable")
+    stretches, source = stretches[order], source[order]
+    starts = np.flatnonzero(np.concatenate([[True], np.diff(stretches["key"]) != 0]))
+    stretches["first"] = np.repeat(np.minimum.reduceat(stretches["first"], starts), np.diff(np.append(starts, len(order))))
+    later = stretches["first"] < stretches["last"]
+    stretches, source = stretches[later], source[later]
+    return [(int(source[g[0]]), stretches[g].tobytes()) for g in by_group(source)]
+
+
+def answer_pieces(table: pa.Table) -> list[tuple[int, bytes]]:
+    """The answers to pieces, for each slice."""
     runs = table.to_pylist()
+    if not runs:
+        return []
     pieces = np.concatenate([np.frombuffer(r["pieces"], PIECE) for r in runs])
     source = np.repeat([r["slice"] for r in runs], [len(r["pieces"]) // PIECE.itemsize for r in runs])
     data = np.concatenate([np.frombuffer(pa.decompress(r["text"], r["size"], "zstd"), np.uint8) for r in runs])
@@ -181,15 +253,15 @@ def answer(table: pa.Table) -> pa.Table:
     out = np.zeros(len(new), ANSWER)
     out["key"], out["start"], out["end"], out["first"] = pieces["key"][piece[at[new]]], within[new], within[end] + 1, first[at[new]]
     to = source[piece[at[new]]]
-    groups = by_group(to)
-    return pa.table({"slice": pa.array([int(to[g[0]]) for g in groups], pa.int64()), "answers": pa.array([out[g].tobytes() for g in groups], pa.binary())})
+    return [(int(to[g[0]]), out[g].tobytes()) for g in by_group(to)]
 
 
 def remove(documents: pa.Table, answers: pa.Table) -> pa.Table:
     """Apply the answers to the documents of a slice."""
     part = Slice(documents)
-    keys = part.keys()
-    found = np.concatenate([np.zeros(0, ANSWER), *(np.frombuffer(a, ANSWER) for a in answers.column("answers").to_pylist())])
+    hashes = part.hashes()
+    keys = part.keys(hashes)
+    found = joined(answers.column("answers"), ANSWER)
     found = found[np.argsort(found["key"], kind="stable")]
     low, high = (np.searchsorted(found["key"], keys, side) for side in ("left", "right"))
     piece, row = owner(high - low), gather(low, high - low)
@@ -197,6 +269,17 @@ def remove(documents: pa.Table, answers: pa.Table) -> pa.Table:
     piece, row = piece[earlier], row[earlier]
     edges = np.bincount(part.starts[piece] + found["start"][row], minlength=len(part.data) + 1)
     edges = edges - np.bincount(part.starts[piece] + found["end"][row] + LENGTH - 1, minlength=len(part.data) + 1)
+    single = joined(answers.column("stretches"), STRETCH)
+    if len(single):
+        single = single[np.argsort(single["key"], kind="stable")]
+        some = np.zeros(1 << 20, bool)  # tells most other stretches apart at once
+        some[single["key"] >> np.uint64(44)] = True
+        at = np.flatnonzero(some[hashes >> np.uint64(44)])
+        row = np.minimum(np.searchsorted(single["key"], hashes[at]), len(single) - 1)
+        doc = np.searchsorted(part.offsets, at, side="right") - 1
+        earlier = (single["key"][row] == hashes[at]) & (single["first"][row] < part.order[doc]) & (at + LENGTH <= part.offsets[doc + 1])
+        edges[at[earlier]] += 1
+        edges[at[earlier] + LENGTH] -= 1
     gone = np.cumsum(edges)[:-1] > 0
     rows = []
     for start, end in zip(part.offsets[:-1], part.offsets[1:]):
@@ -222,10 +305,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     slices = int(size // SLICE) + 1
     sliced = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)).alias("slice")).groupBy("slice")
     parts = "bucket long, slice long, parts binary"
-    offered = sliced.applyInArrow(lambda t: offer(t, slices), parts)
-    shared = offered.groupBy("bucket").applyInArrow(shared_parts, parts)
-    pieces = "bucket long, slice long, pieces binary, size long, text binary"
+    offered = sliced.applyInArrow(lambda t: offer(t, slices), f"{parts}, uses binary")
+    most = MANY
+    shared = offered.groupBy("bucket").applyInArrow(lambda t: shared_parts(t, most), f"{parts}, frequent binary")
+    pieces = "bucket long, slice long, pieces binary, size long, text binary, stretches binary"
     sent = sliced.cogroup(shared.groupBy("slice")).applyInArrow(lambda d, s: send(d, s, slices), pieces)
-    answers = sent.groupBy("bucket").applyInArrow(answer, "slice long, answers binary")
+    answers = sent.groupBy("bucket").applyInArrow(answer, "slice long, answers binary, stretches binary")
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     return sliced.cogroup(answers.groupBy("slice")).applyInArrow(remove, result)

@@ -137,8 +137,10 @@ def test_large_groups_are_compared_block_by_block(spark, monkeypatch, block):
     assert {(r["class_id"], r["n_links"]) for r in got} == {(20, 39)}
 
 
-def test_repeats_equal_brute_force(docs, none, monkeypatch):
+@pytest.mark.parametrize("many", [250, 2])
+def test_repeats_equal_brute_force(docs, none, monkeypatch, many):
     monkeypatch.setattr(repeats, "SLICE", 20_000)
+    monkeypatch.setattr(repeats, "MANY", many, raising=False)
     rows = [(float("inf") if i is None else i, i, (t or "").encode()) for i, t in texts()]
     first: dict[bytes, float] = {}
     for key, _, data in rows:
@@ -154,6 +156,24 @@ def test_repeats_equal_brute_force(docs, none, monkeypatch):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_a_line_of_all_documents_is_not_compared_in_one_task(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(repeats, "SLICE", 40_000)
+    real = repeats.answer
+
+    def measured(table):
+        (tmp_path / str(table.column("bucket")[0])).write_text(str(table.nbytes))
+        return real(table)
+
+    monkeypatch.setattr(repeats, "answer", measured)
+    rng = random.Random(9)
+    line = "This line stands in every one of the documents, amid other text."
+    rows = [(i, f"{prose(rng, 20)} {line} {prose(rng, 20)}") for i in range(4000)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_removed").collect()
+    assert all(r["n_removed"] >= len(line) if r["doc_id"] else r["n_removed"] == 0 for r in got)
+    sizes = [int(f.read_text()) for f in tmp_path.iterdir()]
+    assert max(sizes) < 0.15 * sum(sizes)
+
+
 @pytest.mark.parametrize("chars", [8_000_000, 300])
 def test_overlap_equals_plain_search(spark, docs, none, monkeypatch, chars):
     monkeypatch.setattr(contamination, "BLOCK_CHARS", chars)
