@@ -1,10 +1,11 @@
 """Find credentials in texts: known forms, and strings that pass tests of randomness.
 
-A candidate is a long run of the characters of one encoding: hexadecimal, base32
-or base64.  Had it been drawn at random, each symbol would be equally likely,
-values above and below the middle would alternate freely, and neighbours would
-not be correlated.  Three tests measure how far a candidate is from that, and
-together give the chance that a random string looks so odd.  Candidates with too
+A candidate is a long run of the characters of one encoding, the smallest that has
+all of them.  Had it been drawn at random, each symbol would be equally likely,
+values above and below the middle would alternate freely, neighbours would not be
+correlated, and pairs of letters that are frequent in words would be as rare as
+others.  Four tests measure how far a candidate is from that, and together give
+the chance that a random string looks so odd.  Candidates with too
 small a chance are ordinary text.  The limit controls the false discovery rate:
 of all strings of one encoding and length class that are dropped as ordinary, at
 most ``DROPPED_SECRETS`` are expected to be random.
@@ -35,10 +36,17 @@ KINDS = [*KNOWN, RANDOM]
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,})"
 #: Encoding: what its strings look like, and its symbols in order of value.
 ENCODINGS = {
-    "hex": (r"^(?:[0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
-    "base32": (r"^[A-Z2-7]*[2-7][A-Z2-7]*$", "abcdefghijklmnopqrstuvwxyz234567"),
-    "base64": (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
+    "hex": (r"^(?:[0-9a-f]+|[0-9A-F]+|(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}))$", "0123456789abcdef"),
+    "letters": (r"^(?:[a-z]+|[A-Z]+)$", "abcdefghijklmnopqrstuvwxyz"),
+    "base32": (r"^(?:[a-z2-7]+|[A-Z2-7]+)$", "abcdefghijklmnopqrstuvwxyz234567"),
+    "base36": (r"^(?:[a-z0-9]+|[A-Z0-9]+)$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    "base64": (r"^(?=.*[a-z])(?=.*[A-Z])", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 }
+#: Pairs of letters that are frequent in English, German, French or Spanish.
+PAIRS = (
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra ce li "
+    "ch ei ie ge un be sc au el et la ai em os ad ue ci ta do ll ma si om ur ca il us ss di tr no ac ni ec"
+).split()
 DROPPED_SECRETS = 0.01
 #: Steps in which chances are compared, in natural logarithms, and the smallest one told apart.
 STEP, SMALLEST = 0.1, 100.0
@@ -95,11 +103,22 @@ def tail(z: Column) -> Column:
     return _bound(z, both)
 
 
+def wordlike(text: Column, n: Column, symbols: str) -> Column:
+    """Bound on the chance that ``n`` random pairs of neighbours have as many frequent ones as ``text`` (Chernoff)."""
+    possible = [p for p in PAIRS if set(p) <= set(symbols)]
+    usual = len(possible) * (4 if "A" in symbols else 1) / len(symbols) ** 2
+
+    def bound(share: Column) -> Column:
+        rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+        return F.when(share > usual, F.exp(-n * (share * F.log(share / usual) + rest))).otherwise(1.0)
+
+    return _bound(F.regexp_count(text, F.lit(f"(?i)(?={'|'.join(possible)})")) / n, bound)
+
+
 def oddness(match: Column, symbols: str) -> Column:
     """Minus the logarithm of the chance that a random string is as odd as ``match``."""
     size = len(symbols)
-    text = match if size == 64 else F.lower(match)
-    text = F.translate(text, "-_", "+/")
+    text = F.translate(match, "-_", "+/") if size == 64 else F.replace(F.lower(match), F.lit("-"), F.lit(""))
     n = F.length(text).cast("double")
 
     def combined(values: Column) -> Column:
@@ -118,9 +137,9 @@ def oddness(match: Column, symbols: str) -> Column:
         products = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + p["product"])
         runs = (turns - (n - 1) / 2) / F.sqrt((n - 1) / 4)
         serial = products / ((size * size - 1) / 12) / F.sqrt(n - 1)
-        chances = [tail(uneven), 2 * tail(F.abs(runs)), 2 * tail(F.abs(serial))]
-        # Three times the least chance bounds the chance of all three, however they depend on each other.
-        return -F.log(F.least(F.greatest(3 * F.least(*chances), F.lit(1e-30)), F.lit(1.0)))
+        chances = [tail(uneven), 2 * tail(F.abs(runs)), 2 * tail(F.abs(serial)), wordlike(text, n - 1, symbols)]
+        # Four times the least chance bounds the chance of all four, however they depend on each other.
+        return -F.log(F.least(F.greatest(4 * F.least(*chances), F.lit(1e-30)), F.lit(1.0)))
 
     values = F.transform(F.split(text, ""), lambda c: F.position(c, F.lit(symbols)).cast("double") - (size + 1) / 2)
     return _bound(values, combined)

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import uuid
 import zlib
 from collections import Counter
 
@@ -231,6 +232,21 @@ def test_nearly_all_random_keys_are_found(spark):
     assert sum(i >= len(keys) for i in ids) <= 0.1 * len(plain)
 
 
+def test_short_random_keys_of_every_form_are_found(spark):
+    rng = random.Random(12)
+    letters, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    forms = {"hex": "abcdef" + digits, "base32": letters + "234567", "base36": letters + digits, "base64": letters + letters.upper() + digits + "+/"}
+    keys = [(form, "".join(rng.choices(symbols, k=20))) for form, symbols in forms.items() for _ in range(500)]  # made up for the test
+    keys += [(f"{form} capitals", key.upper()) for form, key in keys if form != "base64"]
+    keys += [("uuid", str(uuid.UUID(int=rng.getrandbits(128), version=4))) for _ in range(500)]
+    words = "nation interest other under strange letter mention certain german reden machen stelle entire contest".split()
+    plain = [("words", "".join(rng.sample(words, 4))) for _ in range(250)] + [("names", "".join(w.title() for w in rng.sample(words, 4))) for _ in range(250)]
+    table = spark.createDataFrame([(form, f"see {key} here") for form, key in [*keys, *plain]], "form string, text string")
+    found = {r["form"]: r["share"] for r in secrets.find_secrets(table).groupBy("form").agg(F.avg((F.size("secrets") > 0).cast("int")).alias("share")).collect()}
+    assert max(found.pop("words"), found.pop("names")) <= 0.05, found
+    assert len(found) == 8 and min(found.values()) >= 0.97, found
+
+
 def test_languages_are_told_apart(spark, docs, none):
     rng = random.Random(3)
     word = {"aa": "abcde", "bb": "vwxyz"}
