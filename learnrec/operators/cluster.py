@@ -11,8 +11,10 @@ cluster id.
 Canopy picks the lowest uncovered id as a centre and covers every uncovered
 point within the radius (itself included).  A point's fate depends only on
 lower-id centres, so the loop works in batches: the lowest ``batch_size``
-uncovered points reach the Spark driver, centres are chosen greedily among
-them, and one distributed pass removes everything they cover.
+uncovered points are compared with each other, centres are chosen greedily among
+them, and one distributed pass removes everything they cover.  Only ids, norms
+and the dot products within a batch reach the Spark driver, however many
+features a point has.
 
 k-means starts from the Canopy centres and runs Lloyd rounds: assign each
 point to its nearest centre, move each centre to its members' mean (an empty
@@ -32,18 +34,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from learnrec.operators.positions import top_n_per_group
 
 DIST_DECIMALS = 9
-CENTRE_CELLS = T.StructType(
-    [
-        T.StructField("cluster_id", T.IntegerType()),
-        T.StructField("f", T.LongType()),
-        T.StructField("cv", T.DoubleType()),
-    ]
-)
 
 
 def long_form(cells: DataFrame, entity: str, feature: str, value: str = "rating") -> DataFrame:
@@ -63,9 +57,21 @@ def _distance(d2):
     return F.round(F.sqrt(F.greatest(d2, F.lit(0.0))), DIST_DECIMALS)
 
 
-def _sparse_distance(a: dict, b: dict) -> float:
-    keys = a.keys() | b.keys()
-    return round(math.sqrt(sum((a.get(k, 0.0) - b.get(k, 0.0)) ** 2 for k in keys)), DIST_DECIMALS)
+def _near_pairs(points: DataFrame, batch: list, radius: float) -> set:
+    """Pairs ``(lower id, higher id)`` of the points in ``batch`` within ``radius``; only dot products are collected."""
+    cells = _cells_of(points, [(0, r["e"]) for r in batch])
+    other = cells.select("f", F.col("e").alias("e2"), F.col("cv").alias("cv2"))
+    dots = cells.join(other, "f").where(F.col("e") < F.col("e2")).groupBy("e", "e2").agg(F.sum(F.col("cv") * F.col("cv2")).alias("dot"))
+    dot = {(r["e"], r["e2"]): r["dot"] for r in dots.collect()}
+    pairs = ((a, b) for i, a in enumerate(batch) for b in batch[i + 1 :])
+    squares = {(a["e"], b["e"]): a["n2"] + b["n2"] - 2 * dot.get((a["e"], b["e"]), 0.0) for a, b in pairs}
+    return {pair for pair, d2 in squares.items() if round(math.sqrt(max(d2, 0.0)), DIST_DECIMALS) <= radius}
+
+
+def _cells_of(points: DataFrame, chosen: list[tuple]) -> DataFrame:
+    """``(e, cluster_id, f, cv)``: the cells of the ``(cluster_id, e)`` in ``chosen``, a bounded list."""
+    listed = points.sparkSession.createDataFrame(chosen, "cluster_id int, e long")
+    return points.join(F.broadcast(listed), "e").select("e", "cluster_id", "f", F.col("v").alias("cv"))
 
 
 def _centre_list(centres):
@@ -95,7 +101,7 @@ def distances_to_centres(
     filter on ``distance <= radius``.
     """
     dots = (
-        points.join(F.broadcast(centre_cells), "f")
+        points.join(centre_cells, "f")
         .groupBy("e", "cluster_id")
         .agg(F.sum(F.col("v") * F.col("cv")).alias("dot"))
     )
@@ -125,7 +131,7 @@ def distances_to_centres(
 @dataclass
 class CanopyResult:
     centres: list[tuple]  # (cluster_id, centre entity, |c|^2, n_covered)
-    vectors: dict  # cluster_id -> {feature: value}
+    vectors: DataFrame  # (cluster_id, f, cv)
     capped: bool
 
 
@@ -137,52 +143,38 @@ def canopy(
     batch_size: int = 128,
 ) -> CanopyResult:
     """Canopy centres over long-form ``points`` with norms ``(e, n2)``."""
-    spark = points.sparkSession
     remaining = norms
     centres: list[tuple] = []
-    vectors: dict = {}
     covered_counts: dict = {}
     while len(centres) < max_centres:
-        batch = remaining.orderBy("e").limit(batch_size)
-        batch_rows = batch.collect()
+        batch_rows = remaining.orderBy("e").limit(batch_size).collect()
         if not batch_rows:
             break
-        batch_vectors: dict = {r["e"]: {} for r in batch_rows}
-        for r in points.join(batch.select("e"), "e", "left_semi").collect():
-            batch_vectors[r["e"]][r["f"]] = r["v"]
+        near = _near_pairs(points, batch_rows, radius)
         fresh = []
         for r in batch_rows:
             if len(centres) + len(fresh) >= max_centres:
                 break
-            vec = batch_vectors[r["e"]]
-            if any(_sparse_distance(vec, vectors_c) <= radius for _, _, _, vectors_c in fresh):
+            if any((e, r["e"]) in near for _, e, _ in fresh):
                 continue
-            fresh.append((len(centres) + len(fresh), r["e"], r["n2"], vec))
-        cells = [(cid, f, v) for cid, _, _, vec in fresh for f, v in vec.items()]
-        centre_cells = spark.createDataFrame(cells, CENTRE_CELLS)
-        listed = [(cid, e, n2) for cid, e, n2, _ in fresh]
+            fresh.append((len(centres) + len(fresh), r["e"], r["n2"]))
+        centre_cells = _cells_of(points, [(cid, e) for cid, e, _ in fresh]).drop("e")
         dist = distances_to_centres(
-            points.join(remaining.select("e"), "e", "left_semi"), remaining, centre_cells, listed, radius
+            points.join(remaining.select("e"), "e", "left_semi"), remaining, centre_cells, fresh, radius
         )
         first = dist.where(F.col("distance") <= radius).groupBy("e").agg(F.min("cluster_id").alias("cluster_id"))
         first = first.checkpoint(eager=True)
         for r in first.groupBy("cluster_id").count().collect():
             covered_counts[r["cluster_id"]] = r["count"]
-        for cid, e, n2, vec in fresh:
-            centres.append((cid, e, n2))
-            vectors[cid] = vec
+        centres += fresh
         remaining = remaining.join(first, "e", "left_anti").checkpoint(eager=True)
     capped = len(centres) >= max_centres and not remaining.isEmpty()
+    vectors = _cells_of(points, [(cid, e) for cid, e, _ in centres]).drop("e")
     return CanopyResult(
         [(cid, e, n2, covered_counts.get(cid, 0)) for cid, e, n2 in centres], vectors, capped
     )
 
 
-def centre_table(spark, vectors: dict) -> DataFrame:
-    rows = [(cid, f, float(v)) for cid, vec in vectors.items() for f, v in vec.items()]
-    return spark.createDataFrame(rows, CENTRE_CELLS)
-
-
 def _norm_map(centres: DataFrame) -> dict:
     return {
         r["cluster_id"]: r["cn2"]

@@ -27,7 +27,6 @@ def fit(cells: DataFrame, entity: str, feature: str, radius: float = COVER_RADIU
     The centre matrix is broadcast when ``k x features`` passes the size check
     (one pass over the points per round); otherwise the rounds run as joins.
     """
-    spark = cells.sparkSession
     points = cl.long_form(cells, entity, feature)
     norms = cl.point_norms(points)
     seeds = cl.canopy(points, norms, radius, MAX_CENTRES)
@@ -35,14 +34,12 @@ def fit(cells: DataFrame, entity: str, feature: str, radius: float = COVER_RADIU
     slots = cl.feature_slots(points)
     dims = slots.count()
     if not cl.fits_dense(k, dims):
-        model = cl.kmeans(points, norms, cl.centre_table(spark, seeds.vectors), k)
+        model = cl.kmeans(points, norms, seeds.vectors, k)
         return points, norms, seeds, model
-    used = sorted({f for vec in seeds.vectors.values() for f in vec})
-    slot_of = {r["f"]: r["slot"] for r in slots.where(F.col("f").isin(used)).collect()}
+    # At most k x dims cells, which passed the size check.
+    seeded = seeds.vectors.join(slots, "f").select("cluster_id", "slot", "cv").toArrow()
     initial = np.zeros((k, dims))
-    for cid, vec in seeds.vectors.items():
-        for f, v in vec.items():
-            initial[cid, slot_of[f]] = v
+    initial[seeded["cluster_id"].to_numpy(), seeded["slot"].to_numpy()] = seeded["cv"].to_numpy()
     threshold = 1e-4 * cl.mean_feature_variance(points, norms.count())
     labels, _, rounds = cl.kmeans_broadcast(cl.sparse_rows(points, norms, slots), initial, threshold)
     return points, norms, seeds, cl.KMeansResult(labels, None, k, rounds)
@@ -70,7 +67,7 @@ def radius_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     norms = cl.point_norms(points)
     seeds = cl.canopy(points, norms, COVER_RADIUS, MAX_CENTRES)
     listed = [(cid, e, n2) for cid, e, n2, _ in seeds.centres]
-    dist = cl.distances_to_centres(points, norms, cl.centre_table(spark, seeds.vectors), listed, LOOSE_RADIUS)
+    dist = cl.distances_to_centres(points, norms, seeds.vectors, listed, LOOSE_RADIUS)
     return dist.where(F.col("distance") <= LOOSE_RADIUS).select(
         "cluster_id", F.col("centre").alias("centre_id"), F.col("e").alias("user_id"), "distance"
     )

@@ -101,3 +101,13 @@ def test_radius_neighbours_lists_every_point_in_reach(spark, sf001, cells_pdf):
     expected = {(int(ids[c]), int(ids[p])) for j, c in enumerate(centres) for p in np.flatnonzero(d[:, j] <= 6.5)}
     got = {(r.centre_id, r.user_id) for r in clustering.radius_neighbours(spark, sf001).collect()}
     assert got == expected
+
+
+def test_canopy_collects_no_cells_of_long_points(spark, monkeypatch):
+    cells = spark.range(60_000).selectExpr("id % 3 course_id", "id div 3 user_id", "cast(1 + id % 3 as double) rating")
+    points = cl.long_form(cells, "course_id", "user_id")
+    norms, rows, collect = cl.point_norms(points), [], type(cells).collect
+    monkeypatch.setattr(type(cells), "collect", lambda df: rows.append(collect(df)) or rows[-1])
+    seeds = cl.canopy(points, norms, 150.0)
+    assert [(c[1], c[3]) for c in seeds.centres] == [(0, 2), (2, 1)]
+    assert max(map(len, rows)) <= 128 * 128
