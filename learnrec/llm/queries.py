@@ -13,6 +13,7 @@ from learnrec.llm import (
     language,
     near_duplicates,
     packing,
+    recurring,
     repeats,
     resampling,
     secrets,
@@ -102,3 +103,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones, and a digest of the rest."""
     return repeats.remove_repeats(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def recurring_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages found elsewhere, and a digest of the rest."""
+    return recurring.remove_recurring(_table(spark, data_dir, "documents")).drop("kept")
