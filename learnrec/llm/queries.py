@@ -19,6 +19,7 @@ from learnrec.llm import (
     secrets,
     token_files,
     toxicity,
+    vector_codes,
 )
 from learnrec.sources.store import new_run_dir
 from learnrec.sources.tables import table_path
@@ -108,3 +109,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def recurring_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in passages found elsewhere, and a digest of the rest."""
     return recurring.remove_recurring(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short codes of all embeddings, with what each of them loses."""
+    return vector_codes.encode_vectors(_table(spark, data_dir, "embeddings"))
