@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnrec.llm.text_arrays import SPACE, codes, distinct_hashes, gather, mixed, owner, strings, utf8_lines, words
-from learnrec.sources.store import checkpointed
 
 WINDOW = 35
 #: Bytes of text in a slice, about.
@@ -71,17 +70,15 @@ class Slice:
             self.windows = window_hashes(all_words, WINDOW)[self.places] if len(self.places) else np.zeros(0, np.uint64)
 
 
-def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket of each hash; sorted hashes have sorted buckets."""
-    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-
-
 def offer(table: pa.Table, buckets: int) -> pa.Table:
-    """The distinct windows of a slice as sorted hashes, in one row for each bucket."""
+    """The distinct windows of a slice in order of their hashes, in one row for each bucket.
+
+    High bits of a hash choose the bucket; its lower 48 bits are sent.
+    """
     hashes = np.unique(Slice(table).windows)
-    bucket = bucket_of(hashes, buckets)
+    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-    parts = np.split(hashes, cuts[1:]) if len(cuts) else []
+    parts = np.split(hashes.view(np.uint8).reshape(-1, 8)[:, :6], cuts[1:]) if len(cuts) else []
     number = table.column("slice")[0].as_py()
     return pa.table(
         [pa.array(bucket[cuts]), pa.array([number] * len(parts), pa.int64()), pa.array([p.tobytes() for p in parts], pa.binary())],
@@ -90,27 +87,18 @@ def offer(table: pa.Table, buckets: int) -> pa.Table:
 
 
 def assign(table: pa.Table) -> pa.Table:
-    """For one bucket, tell each slice which windows another slice has too, and the least slice with each."""
-    each = [np.frombuffer(x, np.uint64) for x in table.column("windows").to_pylist()]
-    source = np.repeat(table.column("slice").to_numpy(), [len(x) for x in each])
-    hashes = np.concatenate(each)
-    order = np.lexsort((source, hashes))
-    hashes, source = hashes[order], source[order]
-    starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-    uses = np.diff(np.append(starts, len(hashes)))
-    shard, again = np.repeat(source[starts], uses), np.repeat(uses > 1, uses)
-    hashes, source, shard = hashes[again], source[again], shard[again].astype(np.int32)
-    order = np.argsort(source, kind="stable")
-    cuts = np.flatnonzero(np.diff(source[order], prepend=-1))
-    groups = np.split(order, cuts[1:]) if len(cuts) else []
-    return pa.table(
-        [
-            pa.array([int(source[g[0]]) for g in groups], pa.int64()),
-            pa.array([hashes[g].tobytes() for g in groups], pa.binary()),
-            pa.array([shard[g].tobytes() for g in groups], pa.binary()),
-        ],
-        names=["slice", "windows", "shards"],
-    )
+    """For one bucket, tell each slice the least slice with each of its windows; -1 if no other slice has it."""
+    sent = [np.frombuffer(x, np.uint8).reshape(-1, 6) for x in table.column("windows").to_pylist()]
+    sizes = [len(x) for x in sent]
+    hashes = np.concatenate([np.concatenate(sent), np.zeros((sum(sizes), 2), np.uint8)], 1).view(np.uint64)[:, 0]
+    source = np.repeat(table.column("slice").to_numpy(), sizes)
+    order = np.argsort(hashes, kind="stable")
+    starts = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0]))
+    uses = np.diff(np.append(starts, len(order)))
+    shards = np.empty(len(order), np.int32)
+    shards[order] = np.repeat(np.where(uses > 1, np.minimum.reduceat(source[order], starts), -1), uses)
+    parts = [x.tobytes() for x in np.split(shards, np.cumsum(sizes)[:-1])]
+    return pa.table([table.column("bucket"), table.column("slice"), pa.array(parts, pa.binary())], names=["bucket", "slice", "shards"])
 
 
 PASSAGES = pa.schema(
@@ -123,21 +111,15 @@ def passages(documents: pa.Table, shared: pa.Table) -> pa.Table:
     if not documents.num_rows:
         return PASSAGES.empty_table()
     own, number = Slice(documents), documents.column("slice")[0].as_py()
-    known = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x, np.uint64) for x in shared.column("windows").to_pylist())])
-    shards = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(x, np.int32) for x in shared.column("shards").to_pylist())])
-    ranked = np.sort(own.windows)
-    within = np.setdiff1d(ranked[1:][ranked[1:] == ranked[:-1]], known)
-    known, shards = np.concatenate([known, within]), np.concatenate([shards, np.full(len(within), number, np.int32)])
-    if not len(known):
+    _, window, uses = np.unique(own.windows, return_inverse=True, return_counts=True)
+    answers = shared.sort_by("bucket").column("shards").to_pylist()
+    shards = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(x, np.int32) for x in answers)])
+    shards = np.where((shards < 0) & (uses > 1), number, shards)[window]
+    at = np.flatnonzero(shards >= 0)
+    if not len(at):
         return PASSAGES.empty_table()
-    order = np.argsort(known)
-    known, shards = known[order], shards[order]
-    row = np.minimum(np.searchsorted(known, own.windows), len(known) - 1)
-    at = np.flatnonzero(known[row] == own.windows)
-    shard = shards[row[at]]
-    new = np.flatnonzero(
-        np.concatenate([[True], (np.diff(at) > 1) | (np.diff(own.doc[at]) > 0) | (np.diff(shard) != 0)]) if len(at) else at
-    )
+    shard = shards[at]
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(at) > 1) | (np.diff(own.doc[at]) > 0) | (np.diff(shard) != 0)]))
     first, shard = own.places[at[new]], shard[new]
     end = first + np.diff(np.append(new, len(at))) + WINDOW - 1
     begin, length = own.starts[first], own.starts[end] - own.starts[first] - 1
@@ -284,10 +266,9 @@ def remove_recurring(docs: DataFrame) -> DataFrame:
     sliced = keyed.withColumn("slice", F.pmod("row_key", F.lit(slices))).groupBy("slice")
 
     offered = sliced.applyInArrow(lambda t: offer(t, slices), "bucket long, slice long, windows binary")
-    shared = offered.groupBy("bucket").applyInArrow(assign, "slice long, windows binary, shards binary")
+    shared = offered.groupBy("bucket").applyInArrow(assign, "bucket long, slice long, shards binary")
     schema = "slice long, shard long, passage string, copies long, places binary"
-    sent = checkpointed(sliced.cogroup(shared.groupBy("slice")).applyInArrow(passages, schema))
-    sent = sent.withColumn("passage_key", F.xxhash64("passage"))
+    sent = sliced.cogroup(shared.groupBy("slice")).applyInArrow(passages, schema).withColumn("passage_key", F.xxhash64("passage"))
 
     distinct = sent.groupBy("shard", "passage_key").agg(
         F.first("passage").alias("passage"), F.sum("copies").alias("copies"), F.max(F.col("slice") == F.col("shard")).alias("is_own")
