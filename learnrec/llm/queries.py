@@ -13,6 +13,7 @@ from learnrec.llm import (
     language,
     near_duplicates,
     packing,
+    phrases,
     recurring,
     repeats,
     resampling,
@@ -114,3 +115,8 @@ def recurring_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short codes of all embeddings, with what each of them loses."""
     return vector_codes.encode_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
