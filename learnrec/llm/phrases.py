@@ -52,8 +52,8 @@ def joined(distinct: pa.Array, tokens: np.ndarray, offsets: np.ndarray) -> pa.Ar
 
 def chunks(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Text of origin, tokens and number of own tokens of each chunk."""
-    plain = pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string()))
-    counts, distinct, index = token_codes(pc.replace_substring_regex(plain, r"[.,;:!?\n-\r][.,;:!?\n-\r \t]*", f" {BREAK} "))
+    pieces = pc.replace_substring_regex(pc.fill_null(texts, "").cast(pa.large_string()), r"[.,;:!?\n-\r][.,;:!?\n-\r \t]*", f" {BREAK} ")
+    counts, distinct, index = token_codes(pc.ascii_lower(pieces))  # Arrow lower-cases only whole arrays rightly, not slices of them
     if not len(index):
         return np.zeros(0, np.int64), pa.array([], pa.string()), np.zeros(0, np.int64)
     reach = LONGEST - 1
@@ -109,8 +109,8 @@ class Dictionary:
         self.lang, self.which = lang.cast(pa.string()), which[self.chunk]
         base = distinct_hashes(lang)[self.which] if len(self.index) else np.zeros(0, np.uint64)
         words = mixed(base + distinct_hashes(self.distinct)[self.index])
-        #: Hashes of the word and of the pair of words at each token.
-        self.hashes = words, np.append(mixed(words[:-1] * np.uint64(3) + words[1:]), np.zeros(min(len(words), 1), np.uint64))
+        #: Hashes of the word and of the pair of words at each token; 0 where no pair begins, as chunks come in any order.
+        self.hashes = words, np.where(self.room > 1, mixed(words * np.uint64(3) + np.append(words[1:], words[:1])), np.uint64(0))
 
     def terms(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct hashes of words and pairs, their uses, and the place of every token's two hashes among them."""

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from learnrec.llm import phrases
@@ -54,5 +55,11 @@ def test_phrases_equal_plain_counting(spark, monkeypatch, slice_bytes, least, mo
     assert sorted(str(tuple(r)) for r in found) == plain(rows, least, most)
 
 
+def test_chunks_of_a_slice_are_those_of_its_texts():
+    texts = pa.array(["Some Words. " * 50, "An older LINE\n", None, "Last, é Words"])
+    _, tokens, own = phrases.chunks(texts.slice(1))
+    assert tokens.to_pylist() == ["an older line \n", "last \n é words"] and own.tolist() == [4, 4]
+
+
 def test_no_rows(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
