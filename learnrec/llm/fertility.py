@@ -34,7 +34,8 @@ STRETCH = 128
 WIDTH = 3.5
 #: Least relative deviation to assume, and how much wider the band of a language with few texts is.
 LEAST_SPREAD, FEW_TEXTS = 0.01, 8
-MOST_BYTE_SHARE = 0.2
+#: Least distance from the median share of single-byte tokens to the upper end of its band.
+BYTE_MARGIN = 0.2
 #: Parts that the texts of one language are dealt into when they meet their band.
 PARTS = 64
 
@@ -172,22 +173,23 @@ def judge_quality(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     ``vocabulary`` is a sentencepiece file that every executor can read; by
     default the 32k one in the folder named by ``TOKENIZER_DIR``.  Words are runs
-    without ASCII white space.  A text fails on its base counts, on too many
-    single-byte tokens, or where characters per token or token entropy lie below
-    the band of its language.  (Above it lie plain, varied texts.)  A null or
+    without ASCII white space.  A text fails on its base counts, or outside a band
+    of its language (of its script, where no language is given): below that of
+    characters per token or token entropy, or above that of the share of
+    single-byte tokens.  (On the other sides lie plain, varied texts.)  A null or
     empty text has no words and is not kept.  Repeated rows are each judged on
     their own; other columns are ignored.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     measured = checkpointed(quality_measures(docs, path)).withColumn("band", F.coalesce("lang", "script"))
-    measures = ["chars_per_token", "token_entropy"]
+    measures = ["chars_per_token", "token_entropy", "byte_share"]
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(f"{m}_quartiles") for m in measures]
     bands = measured.where(~F.col("base_failed")).groupBy("band").agg(F.count("*").alias("texts"), *quartiles)
-    fits = (F.col("byte_share") <= MOST_BYTE_SHARE) | (F.col("script") != "latin")
+    fits = F.lit(True)
     for m in measures:
         low, middle, high = (F.col(f"{m}_quartiles")[i] for i in range(3))
         spread = F.greatest((high - low) / 1.35, LEAST_SPREAD * middle) * (1 + FEW_TEXTS / F.col("texts"))
-        fits &= F.col(m) >= middle - WIDTH * spread
+        fits &= F.col(m) <= middle + F.greatest(WIDTH * spread, F.lit(BYTE_MARGIN)) if m == "byte_share" else F.col(m) >= middle - WIDTH * spread
     kept = ~F.col("base_failed") & F.coalesce(fits, F.lit(False))
     # Most texts may be in one language: each part of them meets its own copy of the band.
     dealt = measured.withColumn("part", F.pmod("text_key", F.lit(PARTS)))

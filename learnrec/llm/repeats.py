@@ -49,8 +49,12 @@ def eights(data: np.ndarray) -> np.ndarray:
 
 
 def stretch_hashes(eight: np.ndarray, count: int) -> np.ndarray:
-    """Hash of the 50 bytes from each of the first ``count`` places on."""
-    total = np.zeros(count, np.uint64)
+    """Hash of the 50 bytes from each of the first ``count`` places on.
+
+    Eight bytes are mixed before they are added up: without that, texts that differ
+    in the last bytes of several eights would often have equal sums.
+    """
+    total, eight = np.zeros(count, np.uint64), mixed(eight)
     for factor, at in zip(FACTORS, (0, 8, 16, 24, 32, 40, LENGTH - 8)):
         total += eight[at : at + count] * factor
     return spread(total)

@@ -19,6 +19,8 @@ from learnrec.sources.store import checkpointed
 BUCKETS = 1 << 14
 #: Added to every count, so that no model rules a text out.
 SMOOTHING = 1.0
+#: Target texts that the target model is fitted on, at most; their ids are sent to all tasks.
+MOST_TARGETS = 200_000
 #: Bins of one look at the keys, and how many keys the last look may fetch.
 BINS, FETCHED = 4096, 10_000
 
@@ -82,15 +84,18 @@ def nth_largest(keys: DataFrame, column: str, n: int) -> float:
     return values[n - 1]
 
 
-def resample(docs: DataFrame, target_ids: DataFrame, share: float, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, target_ids: DataFrame, share: float, seed: int = 0, most: int = MOST_TARGETS) -> DataFrame:
     """Draw ``share`` of the rows of ``docs``; returns all ids with ``log_ratio``, ``sample_key`` and ``kept``.
 
-    ``target_ids`` names the target texts by ``doc_id``.  Noise depends on id,
+    ``target_ids`` names the target texts by ``doc_id``; of more than ``most`` ids, that
+    many are drawn by a hash to fit the target model.  All texts are rated.  Other
+    columns of ``docs`` are not used.  Noise depends on id,
     text and ``seed`` alone, so a repeated run draws the same; equal rows share
     their fate, which can draw a few rows more.  A null or empty text has ratio 1
     (logarithm 0).
     """
-    target = target_ids.where(F.col("doc_id").isNotNull()).select("doc_id").distinct().withColumn("is_target", F.lit(True))
+    ids = target_ids.where(F.col("doc_id").isNotNull()).select("doc_id").distinct()
+    target = F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("is_target", F.lit(True)))
     given = docs.select("doc_id", "text").join(target, "doc_id", "left").withColumn("is_target", F.coalesce("is_target", F.lit(False)))
     every, wanted = count_grams(given)
     drawn = F.xxhash64("doc_id", "text", F.lit(seed)).bitwiseAND((1 << 52) - 1)

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from learnrec.llm.text_arrays import SPACE, codes, gather, strings
 
@@ -31,42 +32,35 @@ ASCII_LETTER[[b for b in range(128) if chr(b).isalpha()]] = True
 
 
 class PieceIds:
-    """Ids of distinct pieces: ``encode`` maps a list of strings to lists of ids."""
+    """Ids of distinct pieces: ``encode`` maps a list of strings to lists of ids.
+
+    Kept pieces lie in a few flat arrays, about 40 bytes for each, because Spark
+    holds on to worker processes after a stage has ended.
+    """
 
     def __init__(self, encode, kept: int = KEPT_PIECES):
         self.encode, self.kept = encode, kept
-        self.place: dict[bytes, int] = {}
-        self.lengths, self.starts = np.zeros(1024, np.int32), np.zeros(1024, np.int64)
-        self.ids, self.used = np.zeros(4096, np.int32), 0
+        self.pieces = pa.array([], pa.large_binary())
+        self.lengths, self.starts, self.ids = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def __call__(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids in one array, with the start and number of ids of each piece."""
-        keys = pieces.to_pylist()
-        place = np.fromiter(map(self.place.get, keys, repeat(-1)), np.int64, len(keys))
+        place = pc.fill_null(pc.index_in(pieces, value_set=self.pieces), -1).to_numpy(zero_copy_only=False)
         new = np.flatnonzero(place < 0)
-        lists = self.encode([keys[i].decode("utf-8") for i in new]) if len(new) else []
-        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-        ids = np.fromiter(chain.from_iterable(lists), np.int32, int(lengths.sum()))
-        starts = np.cumsum(lengths) - lengths
-        keep = min(len(new), self.kept - len(self.place))
-        if keep > 0:
-            self._store(keys, new[:keep], ids[: int(lengths[:keep].sum())], starts[:keep], lengths[:keep])
-        old = place >= 0
-        all_starts, all_lengths = np.empty(len(keys), np.int64), np.empty(len(keys), np.int64)
-        all_starts[old], all_lengths[old] = self.starts[place[old]], self.lengths[place[old]]
-        all_starts[new], all_lengths[new] = starts + self.used, lengths
-        return np.concatenate([self.ids[: self.used], ids]), all_starts, all_lengths
-
-    def _store(self, keys, new, ids, starts, lengths) -> None:
-        first = len(self.place)
-        while first + len(new) > len(self.lengths):
-            self.lengths, self.starts = np.resize(self.lengths, 2 * len(self.lengths)), np.resize(self.starts, 2 * len(self.starts))
-        while self.used + len(ids) > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * len(self.ids))
-        self.place.update((keys[i], first + n) for n, i in enumerate(new))
-        self.lengths[first : first + len(new)], self.starts[first : first + len(new)] = lengths, starts + self.used
-        self.ids[self.used : self.used + len(ids)] = ids
-        self.used += len(ids)
+        fresh = pieces.take(pa.array(new))
+        lists = self.encode([piece.decode("utf-8") for piece in fresh.to_pylist()]) if len(new) else []
+        lengths = np.fromiter(map(len, lists), np.int32, len(lists))
+        ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.int32, int(lengths.sum()))])
+        starts = len(self.ids) + np.cumsum(lengths, dtype=np.int64) - lengths
+        all_starts, all_lengths = (np.concatenate(x) for x in ((self.starts, starts), (self.lengths, lengths)))
+        row = place.astype(np.int64)
+        row[new] = len(self.pieces) + np.arange(len(new))
+        kept = min(len(all_starts), self.kept)
+        if kept > len(self.pieces):
+            self.pieces = pa.concat_arrays([self.pieces, fresh.slice(0, kept - len(self.pieces))])
+            self.starts, self.lengths = all_starts[:kept], all_lengths[:kept]
+            self.ids = ids[: self.starts[-1] + self.lengths[-1]]
+        return ids, all_starts[row], all_lengths[row].astype(np.int64)
 
 
 @lru_cache(maxsize=2)
@@ -76,7 +70,6 @@ def tokenizer_ids(path: str) -> PieceIds:
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_file(path)
-    model.encode_special_tokens = True
     return PieceIds(lambda texts: [x.ids for x in model.encode_batch_fast(texts, add_special_tokens=False)])
 
 

@@ -304,3 +304,66 @@ def test_nth_largest_is_exact(spark, monkeypatch, n):
     monkeypatch.setattr(resampling, "BINS", 16)
     keys = spark.range(1000).selectExpr("cast(id * id % 701 as double) k")
     assert resampling.nth_largest(keys, "k", n) == sorted((float(i * i % 701) for i in range(1000)), reverse=True)[n - 1]
+
+
+@pytest.mark.parametrize("name, kept", [(VOCABULARY, 500_000), ("byte_bpe_50k.json", 7)])
+def test_special_tokens_in_texts_get_the_ids_of_the_library(name, kept):
+    """The texts are made up; they hold the signs that a vocabulary reserves."""
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from learnrec.llm.text_arrays import utf8
+    from learnrec.llm.tokens import PieceIds, encode_texts, tokenizer_ids
+
+    signs = ["<|endoftext|>", "<|startoftext|>", "<|endoftext|", " ", "  ", "\n", "word", ".", "é", "<|ENDOFTEXT|>", ")", "　"]
+    rng = random.Random(6)
+    given = ["".join(rng.choice(signs) for _ in range(rng.randint(0, 12))) for _ in range(2000)]
+    model = Tokenizer.from_file(vocabulary(name))
+    store = PieceIds(tokenizer_ids(vocabulary(name)).encode, kept)
+    for part in (given[:900], given[900:]):  # the second part meets kept pieces
+        ids, offsets = encode_texts(store, *utf8(pa.array(part)), end_id=-1)
+        for text, start, end in zip(part, offsets[:-1], offsets[1:]):
+            assert ids[start:end].tolist() == [*model.encode(text, add_special_tokens=False).ids, -1], text
+    assert len(store.pieces) <= kept
+
+
+def test_stretches_that_differ_in_a_few_fixed_columns_have_different_hashes():
+    import pyarrow as pa
+
+    rng = random.Random(9)
+    numbered = ["".join(rng.choice("01") if k % 8 == 7 else "x" for k in range(50)) for _ in range(4000)]
+    distinct = sorted(set(numbered + [f"{a:08d}{b:08d}".ljust(50, "-") for a in range(60) for b in range(60)]))
+    data = np.frombuffer("".join(distinct).encode(), np.uint8)
+    hashes = repeats.stretch_hashes(repeats.eights(data), len(data) - 49)[::50]
+    assert len(set(hashes.tolist())) == len(distinct)
+
+
+def test_texts_with_more_byte_tokens_than_their_script_are_not_kept(spark):
+    rng = random.Random(10)
+    letters = {"greek": "αβγδεζηθικλμνο", "latin": "abcdefghijklmn"}
+    prose_of = lambda alphabet, n: " ".join("".join(rng.choice(alphabet) for _ in range(rng.randint(3, 8))) for _ in range(n))
+    rows = [(i, prose_of(letters["greek" if i % 2 else "latin"], 80)) for i in range(400)]
+    rare = "".join(chr(c) for c in range(0x10A0, 0x10C5))  # letters that a small vocabulary spells in bytes
+    rows += [(1000 + i, " ".join(a if k % 5 else prose_of(rare, 1) * 4 for k, a in enumerate(prose_of(letters["greek"], 80).split()))) for i in range(5)]
+    found = fertility.judge_quality(spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")).collect()
+    assert not any(r["kept"] for r in found if r["doc_id"] >= 1000)
+    assert sum(r["kept"] for r in found if r["doc_id"] < 1000) > 380
+
+
+def test_ratios_equal_plain_models(spark, docs):
+    """Counts of hashed words and pairs, and the sum of their log ratios, in plain Python."""
+    import math
+
+    import pyarrow as pa
+
+    rows = docs.select("doc_id", "text").collect()
+    grams = lambda t: resampling.grams(pa.array([t], pa.string()))[1].tolist()
+    targets = {1, 2, 3, 99}
+    every, wanted = Counter(), Counter()
+    for r in rows:
+        every.update(grams(r["text"]))
+        wanted.update(grams(r["text"]) if r["doc_id"] in targets else [])
+    share = lambda c, g: (c[g] + 1) / (c.total() + resampling.BUCKETS)
+    want = sorted(round(sum(math.log(share(wanted, g) / share(every, g)) for g in grams(r["text"])), 6) for r in rows)
+    ids = spark.createDataFrame([(i,) for i in targets], "doc_id long")
+    assert sorted(round(r["log_ratio"], 6) for r in resampling.resample(docs, ids, share=0.5).collect()) == want
