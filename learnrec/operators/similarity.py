@@ -13,35 +13,35 @@ one task, so every feature is cut into blocks of at most ``block_size``
 entities and each pair of blocks is joined in its own task.  Every unordered
 pair is produced once and mirrored afterwards.
 
-Nearest neighbours do not need every pair.  ``top_k_neighbours`` splits the
-features: the few with the most entities ("hot" features, such as a course
-rated by a large share of learners) and the rest.  Pairs sharing an ordinary
-feature come from the sparse pair join, with their hot part added from short
-dense vectors.  Pairs sharing only hot features are ranked by their hot part
-alone, with dense block products: entities are cut into blocks, each pair of
-blocks is multiplied in one task with NumPy, and only each entity's best ``k``
-per block leave the task.  A pair outside an entity's best ``k`` hot-only
-partners cannot be a neighbour, because those ``k`` partners score at least as
-high on the hot part alone and the ordinary part is never negative; so the
-result is exact, while no task ever lists the pairs of a hot feature.
+Courses find their neighbours among these pairs.  Learners would make far too many
+of them, since most learners share a popular course with a large part of all others.
+``nearest_profiles`` therefore rules pairs out before it compares them:
+
+* Learners whose vectors point the same way form one profile and are compared once.
+* Courses are looked at from the rarest to the most popular.  At the first course that
+  two profiles share, their similarity is at most the product of the lengths of what
+  is left of their vectors from that course on.  For a popular course, little is left.
+* Profiles that lie mostly on one course are good partners of everyone who rated it.
+  They give each profile a similarity that its neighbours must reach, and only pairs
+  whose bound reaches it are compared.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnrec.operators.positions import top_n_per_group
+from learnrec.sources.store import checkpointed
 
 BLOCK_SIZE = 2_000
 SIM_DECIMALS = 9
-HOT_DEGREE = 200
-MAX_HOT_FEATURES = 256
-DENSE_BLOCK_ROWS = 2_048
+#: Learners of one course that meet as many others in one task, and how many are multiplied at once.
+BLOCK_ROWS, CHUNK_ROWS, CHUNK_FEATURES = 4_096, 256, 1_024
+#: Allowance for rounding in bounds.
+SLACK = 1e-8
 
 
 def unit_cells(cells: DataFrame, entity: str, feature: str, value: str = "rating") -> DataFrame:
@@ -122,135 +122,146 @@ def top_k_neighbours(
     neighbour_col: str = "neighbour_id",
     value: str = "rating",
     block_size: int = BLOCK_SIZE,
-    hot_degree: int = HOT_DEGREE,
-    max_hot: int = MAX_HOT_FEATURES,
-    dense_rows: int = DENSE_BLOCK_ROWS,
 ) -> DataFrame:
-    """The ``k`` most similar other entities of every entity (exact).
+    """The ``k`` most similar other entities of every entity, from all pairs that share a feature.
 
     Similarities are compared after rounding to 9 decimals, so that summation
     order cannot flip near-ties; remaining ties go to the lower id.  Only
-    positive similarities qualify.  Features with more than ``hot_degree``
-    entities (at most ``max_hot`` of them, the largest) take the dense path
-    described in the module docstring.  Output: ``(entity, neighbour_col,
+    positive similarities qualify.  Output: ``(entity, neighbour_col,
     similarity, rank)`` with rank 1 the most similar.
     """
-    spark = cells.sparkSession
-    unit = unit_cells(cells, entity, feature, value).checkpoint(eager=True)
-    hot = [
-        r[feature]
-        for r in unit.groupBy(feature)
-        .agg(F.count(F.lit(1)).alias("_deg"))
-        .where(F.col("_deg") > hot_degree)
-        .orderBy(F.col("_deg").desc(), F.col(feature).asc())
-        .limit(max_hot)
-        .collect()
-    ]
-    slot = F.create_map(*[x for i, f in enumerate(hot) for x in (F.lit(f), F.lit(i))]) if hot else None
-    is_hot = F.col(feature).isin(hot) if hot else F.lit(False)
-    cold_pairs = _unit_pair_sums(unit.where(~is_hot), entity, feature, block_size)
-    if not hot:
-        pairs = _mirror(cold_pairs, entity, neighbour_col)
-    else:
-        vectors = (
-            unit.where(is_hot)
-            .groupBy(entity)
-            .agg(F.map_from_entries(F.collect_list(F.struct(F.element_at(slot, F.col(feature)), F.col("w")))).alias("hv"))
-            .checkpoint(eager=True)
-        )
-        hv_a = vectors.select(F.col(entity).alias("a"), F.col("hv").alias("hv_a"))
-        hv_b = vectors.select(F.col(entity).alias("b"), F.col("hv").alias("hv_b"))
-        hot_dot = F.aggregate(
-            F.map_keys("hv_a"),
-            F.lit(0.0),
-            lambda acc, key: acc + F.col("hv_a")[key] * F.coalesce(F.col("hv_b")[key], F.lit(0.0)),
-        )
-        full = (
-            cold_pairs.join(hv_a, "a", "left")
-            .join(hv_b, "b", "left")
-            .select("a", "b", (F.col("similarity") + F.coalesce(hot_dot, F.lit(0.0))).alias("similarity"))
-        )
-        best_hot = _dense_top_k(spark, vectors, entity, len(hot), k, dense_rows)
-        pairs = (
-            _mirror(full, entity, neighbour_col)
-            .unionByName(best_hot.select(F.col("e").alias(entity), F.col("o").alias(neighbour_col), "similarity"))
-            .groupBy(entity, neighbour_col)
-            .agg(F.max("similarity").alias("similarity"))
-        )
+    pairs = cosine_all_pairs(cells, entity, feature, neighbour_col, value, block_size)
     return top_n_per_group(
-        pairs.where(F.col("similarity") > 0),
-        [entity],
-        [rounded("similarity").desc(), F.col(neighbour_col).asc()],
-        k,
+        pairs.where(F.col("similarity") > 0), [entity], [rounded("similarity").desc(), F.col(neighbour_col).asc()], k
     )
 
 
-def _mirror(half: DataFrame, entity: str, other_col: str) -> DataFrame:
-    forward = half.select(F.col("a").alias(entity), F.col("b").alias(other_col), "similarity")
-    backward = half.select(F.col("b").alias(entity), F.col("a").alias(other_col), "similarity")
-    return forward.unionByName(backward)
+def profiles(cells: DataFrame, entity: str, feature: str, value: str = "rating") -> DataFrame:
+    """``(e, profile, features, weights)`` per entity; equal directions have equal weights and one profile.
 
+    An entity's cells are gathered in one row, so there must be few of them: a
+    learner has at most one for each course.
+    """
+    pairs = F.sort_array(F.collect_list(F.struct(F.col(feature).alias("f"), F.col(value).cast("double").alias("v"))))
+    rows = cells.where(F.col(value) > 0).groupBy(F.col(entity).alias("e")).agg(pairs.alias("c"))
+    # Dividing by the largest value first gives vectors of one direction equal numbers.
+    rows = rows.select("e", F.col("c.f").alias("features"), F.transform("c.v", lambda v: v / F.array_max("c.v")).alias("v"))
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, v: total + v * v))
+    rows = rows.withColumn("norm", norm).withColumn("weights", F.transform("v", lambda v: v / F.col("norm")))
+    return rows.select("e", F.xxhash64("features", "weights").alias("profile"), "features", "weights")
 
-def _dense_top_k(spark, vectors: DataFrame, entity: str, dims: int, k: int, block_rows: int) -> DataFrame:
-    """Each entity's best ``k`` partners by hot-part similarity: ``(e, o, similarity)``.
 
-    Entities are hashed into blocks of about ``block_rows``; every ordered pair
-    of blocks meets in one task, which multiplies the two dense blocks and
-    keeps each row's best ``k`` (ties to the lower id, self excluded).
+def _with_bounds(distinct: DataFrame) -> DataFrame:
+    """``(profile, members, f, w, left)``: ``left`` is the length of the vector from feature ``f`` on, rare ones first."""
+    each = distinct.select("profile", "members", F.explode(F.arrays_zip("features", "weights")).alias("c"))
+    each = each.select("profile", "members", F.col("c.features").alias("f"), F.col("c.weights").alias("w"))
+    uses = each.groupBy("f").agg(F.count("*").alias("uses"))
+    from_popular = Window.partitionBy("profile").orderBy(F.desc("uses"), F.desc("f"))
+    return each.join(uses, "f").withColumn("left", F.sqrt(F.sum(F.col("w") * F.col("w")).over(from_popular)))
+
+
+def _least_similarity(cells: DataFrame, distinct: DataFrame, k: int) -> DataFrame:
+    """``(profile, least)``: a similarity that at least ``k`` others of each profile's members reach.
+
+    The partners looked at are, for each feature, the profiles with the largest weight on it.
     """
-    n = vectors.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    block_of = F.pmod(F.xxhash64(F.col(entity)), F.lit(blocks)).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    keys, vals = F.map_keys("hv"), F.map_values("hv")
-    left = vectors.select(
-        F.col(entity).alias("e"), keys.alias("xk"), vals.alias("xv"), block_of.alias("ba"), every.alias("bb")
-    )
-    right = vectors.select(
-        F.col(entity).alias("o"), keys.alias("yk"), vals.alias("yv"), every.alias("ba"), block_of.alias("bb")
+    heavy = top_n_per_group(cells.select("f", F.col("profile").alias("other"), "w", "members"), ["f"], [F.desc("w"), F.desc("members"), F.col("other")], k)
+    heavy = heavy.select("f", "other", F.col("w").alias("other_w"), F.col("members").alias("n"))
+    met = cells.select("profile", "f", "w").join(heavy, "f").where("profile != other")
+    shared = met.groupBy("profile", "other").agg(F.sum(F.col("w") * F.col("other_w")).alias("s"), F.first("n").alias("n"))
+    own = distinct.select("profile", F.lit(1.0).alias("s"), (F.col("members") - 1).alias("n"))
+    best_first = Window.partitionBy("profile").orderBy(F.desc("s")).rowsBetween(Window.unboundedPreceding, 0)
+    reached = shared.select("profile", "s", "n").union(own).withColumn("reached", F.sum("n").over(best_first))
+    return reached.groupBy("profile").agg(F.coalesce(F.max(F.when(F.col("reached") >= k, F.col("s"))), F.lit(0.0)).alias("least"))
+
+
+def _matrix(rows: pd.DataFrame, known: np.ndarray) -> list[np.ndarray]:
+    """Weights of the rows on the ``known`` features, in parts of a few features."""
+    lengths = np.fromiter(map(len, rows["features"]), np.int64, len(rows))
+    row, feature = np.repeat(np.arange(len(rows)), lengths), np.concatenate(rows["features"].to_numpy())
+    column = np.minimum(np.searchsorted(known, feature), len(known) - 1)
+    found = known[column] == feature
+    row, column, weight = row[found], column[found], np.concatenate(rows["weights"].to_numpy())[found]
+    parts = []
+    for start in range(0, len(known), CHUNK_FEATURES):
+        here = (column >= start) & (column < start + CHUNK_FEATURES)
+        part = np.zeros((len(rows), min(CHUNK_FEATURES, len(known) - start)))
+        part[row[here], column[here] - start] = weight[here]
+        parts.append(part)
+    return parts
+
+
+def _compare(asking: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFrame:
+    """For profiles that share a feature, the best ``k`` others of each one within its bound."""
+    if asking.empty or others.empty:
+        return pd.DataFrame({"profile": [], "other": [], "similarity": []})
+    # Those who accept the least come first, and so do those with most left to offer.
+    asking = asking.assign(limit=(asking["least"] - SLACK) / asking["left"]).sort_values("limit")
+    others = others.sort_values("left", ascending=False)
+    known = np.unique(np.concatenate(others["features"].to_numpy()))
+    known = known[np.isin(known, np.concatenate(asking["features"].to_numpy()))]
+    left, right = _matrix(asking, known), _matrix(others, known)
+    limit, offer = asking["limit"].to_numpy(), -others["left"].to_numpy()
+    ids, other_ids, first_ids = asking["profile"].to_numpy(), others["profile"].to_numpy(), others["first_id"].to_numpy()
+    least, found = asking["least"].to_numpy() - SLACK, []
+    for start in range(0, len(asking), CHUNK_ROWS):
+        rows = slice(start, start + CHUNK_ROWS)
+        n = int(np.searchsorted(offer, -limit[start], side="right"))
+        if not n:
+            break
+        scores = sum(a[rows] @ b[:n].T for a, b in zip(left, right))
+        row, column = np.nonzero((scores >= least[rows][:, None]) & (scores > 0) & (ids[rows][:, None] != other_ids[:n]))
+        score = scores[row, column]
+        order = np.lexsort((first_ids[column], -np.round(score, SIM_DECIMALS), row))
+        row, column, score = row[order], column[order], score[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        found.append((ids[rows][row[best]], other_ids[column[best]], score[best]))
+    columns = map(np.concatenate, zip(*found)) if found else ([], [], [])
+    return pd.DataFrame(dict(zip(("profile", "other", "similarity"), columns)))
+
+
+def nearest_profiles(
+    cells: DataFrame,
+    entity: str,
+    feature: str,
+    k: int,
+    neighbour_col: str = "neighbour_id",
+    value: str = "rating",
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """As ``top_k_neighbours``, with the same result, for many entities with few cells each.
+
+    Pairs that a bound rules out are never compared (see the module's description).
+    """
+    given = checkpointed(profiles(cells, entity, feature, value))
+    distinct = given.groupBy("profile").agg(
+        F.count("*").alias("members"), F.min("e").alias("first_id"), F.first("features").alias("features"), F.first("weights").alias("weights")
     )
-    decimals = SIM_DECIMALS
-
-    def best(lhs: pd.DataFrame, rhs: pd.DataFrame) -> pd.DataFrame:
-        # Self-contained (NumPy and pandas only), so executors need no package.
-        if lhs.empty or rhs.empty:
-            return pd.DataFrame({"e": [], "o": [], "similarity": []})
-        rhs = rhs.sort_values("o", kind="stable")
-        left_ids, right_ids = lhs["e"].to_numpy(), rhs["o"].to_numpy()
-
-        def dense(keys, vals):
-            out = np.zeros((len(keys), dims))
-            lengths = np.fromiter((len(x) for x in keys), dtype=np.int64, count=len(keys))
-            if lengths.sum():
-                out[np.repeat(np.arange(len(keys)), lengths), np.concatenate(keys.to_numpy())] = np.concatenate(
-                    vals.to_numpy()
-                )
-            return out
-
-        scores = dense(lhs["xk"], lhs["xv"]) @ dense(rhs["yk"], rhs["yv"]).T
-        scores[left_ids[:, None] == right_ids[None, :]] = -np.inf
-        ranked = np.round(scores, decimals)
-        take = min(k, ranked.shape[1])
-        # The k-th best rounded score of each row; everything above it is in,
-        # and ties at it are filled in column (= id) order.
-        kth = -np.partition(-ranked, take - 1, axis=1)[:, take - 1 : take]
-        above = ranked > kth
-        at = ranked == kth
-        room = take - above.sum(axis=1, keepdims=True)
-        chosen = (above | (at & (np.cumsum(at, axis=1) <= room))) & (scores > 0)
-        rows, cols = np.nonzero(chosen)
-        return pd.DataFrame({"e": left_ids[rows], "o": right_ids[cols], "similarity": scores[rows, cols]})
-
-    # Block pairs are small in bytes but heavy in arithmetic: an explicit
-    # partition count keeps adaptive execution from packing them into one task.
-    parts = min(blocks * blocks, 4096)
-    per_block = (
-        left.repartition(parts, "ba", "bb")
-        .groupBy("ba", "bb")
-        .cogroup(right.repartition(parts, "ba", "bb").groupBy("ba", "bb"))
-        .applyInPandas(best, "e long, o long, similarity double")
+    distinct = checkpointed(distinct)
+    bounds = checkpointed(_with_bounds(distinct))
+    least = _least_similarity(bounds, distinct, k)
+
+    blocks = F.ceil(F.col("uses") / F.lit(block_rows)).cast("long")
+    every, own = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)), F.pmod(F.xxhash64("profile"), blocks)
+    postings = bounds.select("profile", "f", "left", "uses").join(distinct.drop("members"), "profile")
+    asking = postings.join(least, "profile").where(F.col("least") - SLACK <= F.col("left"))
+    asking = asking.select("profile", "f", "left", "least", "features", "weights", own.alias("a"), every.alias("b"))
+    renewed = (F.col(c).alias(c) for c in ("profile", "f", "left", "first_id", "features", "weights"))  # not the same columns as in ``asking``
+    others = postings.select(*renewed, every.alias("a"), own.alias("b"))
+    compared = asking.groupBy("f", "a", "b").cogroup(others.groupBy("f", "a", "b")).applyInPandas(
+        lambda x, y: _compare(x, y, k + 1), "profile long, other long, similarity double"
     )
-    return top_n_per_group(per_block, ["e"], [rounded("similarity").desc(), F.col("o").asc()], k).drop("rank")
+    near = compared.groupBy("profile", "other").agg(F.max("similarity").alias("similarity"))
+
+    # Up to k + 1 entities for each profile, as one of them may be the entity that asks.
+    by_similarity = [rounded("similarity").desc(), F.col("id").asc()]
+    firsts = top_n_per_group(given.select(F.col("profile").alias("other"), F.col("e").alias("id")), ["other"], [F.col("id").asc()], k + 1).drop("rank")
+    itself = distinct.select("profile", F.col("profile").alias("other"), F.lit(1.0).alias("similarity"))
+    lists = top_n_per_group(near.union(itself).join(firsts, "other"), ["profile"], by_similarity, k + 1)
+    lists = lists.groupBy("profile").agg(F.sort_array(F.collect_list(F.struct("rank", "id", "similarity"))).alias("near"))
+    others_of = F.slice(F.filter("near", lambda x: x["id"] != F.col("e")), 1, k)
+    found = given.select("e", "profile").join(lists, "profile").select("e", F.posexplode(others_of).alias("at", "x"))
+    return found.select(F.col("e").alias(entity), F.col("x.id").alias(neighbour_col), F.col("x.similarity").alias("similarity"), (F.col("at") + 1).alias("rank"))
 
 
 def cosine_to_constant(

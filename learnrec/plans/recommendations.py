@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from learnrec import DEFAULT_NEIGHBOURS, DEFAULT_TOP_N
 from learnrec.operators import recommend as rec
 from learnrec.operators.matrix import item_rating_stats, rating_cells, transpose
-from learnrec.operators.similarity import cosine_all_pairs, cosine_to_constant, top_k_neighbours
+from learnrec.operators.similarity import cosine_all_pairs, cosine_to_constant, nearest_profiles, top_k_neighbours
 from learnrec.operators.split import split_ordered, split_random
 from learnrec.plans import training
 from learnrec.plans.clustering import learner_cluster_lists
@@ -31,9 +31,7 @@ def item_neighbours(data: training.TrainingData, k: int = K) -> DataFrame:
 
 def user_neighbours(data: training.TrainingData, k: int = K) -> DataFrame:
     """Top-``k`` learner neighbours, checkpointed for reuse."""
-    return top_k_neighbours(data.cells, "user_id", "course_id", k, neighbour_col="other_id").checkpoint(
-        eager=True
-    )
+    return nearest_profiles(data.cells, "user_id", "course_id", k, neighbour_col="other_id").checkpoint(eager=True)
 
 
 def item_lists(data: training.TrainingData, k: int = K, n: int = N, **options) -> DataFrame:
