@@ -19,7 +19,7 @@ from learnrec.plans import training
 from learnrec.plans.recommendations import item_neighbours
 from learnrec.sources.tables import LEARNER_RATINGS
 from learnrec.sources.store import keyed_location
-from learnrec.streaming.batch_log import commit_batch, latest_per_key, read_part
+from learnrec.streaming.batch_log import added, commit_batch, commit_sums, latest_per_key, read_part, read_totals
 
 ON_TIME = "48 hours"
 
@@ -70,26 +70,28 @@ COURSE_STATS = T.StructType(
 )
 
 
-def _cell_updates(stream: DataFrame) -> DataFrame:
-    """Running sum and count per (user, course); update mode emits changed cells."""
-    return stream.groupBy("user_id", "course_id").agg(
-        F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_rows")
-    )
+CELL = ["user_id", "course_id"]
 
 
-def rating_matrix_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one cell per (user, course) current: mean rating and row count."""
-    loc = stream_location(spark, "cells", data_dir)
+def _cell_sums(batch: DataFrame) -> DataFrame:
+    """What a batch adds to the sum and the number of ratings of each cell."""
+    return batch.groupBy(*CELL).agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_rows"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        commit_batch({"cells": batch}, loc, batch_id)
 
-    writer = _cell_updates(rating_stream(spark, data_dir)).writeStream.outputMode("update").foreachBatch(upsert)
-    run_available(writer, f"{loc}/_checkpoint")
-    cells = latest_per_key(read_part(spark, loc, "cells", CELL_STATE), ["user_id", "course_id"])
-    return cells.select(
-        "user_id", "course_id", (F.col("rating_sum") / F.col("n_rows")).alias("rating"), "n_rows"
-    )
+def _cells(sums: DataFrame) -> DataFrame:
+    cells = added(sums, CELL, ["rating_sum", "n_rows"])
+    return cells.select(*CELL, (F.col("rating_sum") / F.col("n_rows")).alias("rating"), "n_rows")
+
+
+def rating_matrix_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one cell per (user, course) current: mean rating and row count.
+
+    A batch reads and writes only its own cells; no state is kept between batches.
+    """
+    loc = stream_location(spark, "cells", data_dir)
+    upsert = lambda batch, batch_id: commit_sums(_cell_sums(batch), loc, batch_id, CELL)
+    run_available(rating_stream(spark, data_dir).writeStream.foreachBatch(upsert), f"{loc}/_checkpoint")
+    return _cells(read_totals(spark, loc, CELL_STATE))
 
 
 def item_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,34 +99,21 @@ def item_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     loc = stream_location(spark, "course_stats", data_dir)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        courses = batch.select("course_id").distinct()
-        earlier = read_part(spark, loc, "cells", CELL_STATE, batch_id).join(courses, "course_id", "left_semi")
-        touched = latest_per_key(
-            earlier.unionByName(batch.withColumn("batch", F.lit(int(batch_id)).cast("long"))),
-            ["user_id", "course_id"],
-        )
-        stats = touched.groupBy("course_id").agg(
+        sums = _cell_sums(batch).persist()
+        courses = sums.select("course_id").distinct()
+        earlier = read_totals(spark, loc, CELL_STATE, batch_id).join(courses, "course_id", "left_semi")
+        stats = _cells(earlier.unionByName(sums)).groupBy("course_id").agg(
             F.sum("n_rows").cast("long").alias("n_rows"),
             F.count(F.lit(1)).cast("long").alias("n_raters"),
-            F.avg(F.col("rating_sum") / F.col("n_rows")).alias("average_rating"),
+            F.avg("rating").alias("average_rating"),
         )
-        commit_batch({"cells": batch, "stats": stats}, loc, batch_id)
-        batch.unpersist()
+        commit_sums(sums, loc, batch_id, CELL, {"stats": stats})
+        sums.unpersist()
 
-    writer = _cell_updates(rating_stream(spark, data_dir)).writeStream.outputMode("update").foreachBatch(refresh)
-    run_available(writer, f"{loc}/_checkpoint")
+    run_available(rating_stream(spark, data_dir).writeStream.foreachBatch(refresh), f"{loc}/_checkpoint")
     return latest_per_key(read_part(spark, loc, "stats", COURSE_STATS), ["course_id"])
 
 
-def _event_instant(col: str) -> F.Column:
-    """The wall-clock time ``col`` read as UTC, as an instant for watermarks."""
-    c = F.col(col)
-    return F.make_timestamp_ltz(
-        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.date_part(F.lit("SECOND"), c), F.lit("UTC")
-    )
-
-
 DAILY = T.StructType(
     [
         T.StructField("course_id", T.LongType()),
@@ -135,48 +124,55 @@ DAILY = T.StructType(
 )
 
 
+DAY = ["course_id", "day"]
+DAY_SUMS = T.StructType([*DAILY.fields[:2], T.StructField("rating_sum", T.DoubleType()), T.StructField("n_rows", T.LongType())])
+CLOCK = T.StructType([T.StructField("latest", T.TimestampNTZType())])
+
+
 def _on_time() -> F.Column:
-    return F.col("rated_at").isNotNull() & (
-        F.col("logged_at") <= F.col("rated_at") + F.expr(f"INTERVAL {ON_TIME}")
-    )
+    return F.coalesce(F.col("logged_at") <= F.col("rated_at") + F.expr(f"INTERVAL {ON_TIME}"), F.lit(False))
+
+
+def _days(sums: DataFrame) -> DataFrame:
+    days = added(sums, DAY, ["rating_sum", "n_rows"])
+    return days.select(*DAY, "n_rows", (F.col("rating_sum") / F.col("n_rows")).alias("mean_rating"))
+
+
+def _first_open_day(clock: DataFrame):
+    """The first day that on-time rows may still come for, by the latest arrival; None before the first one."""
+    return clock.agg(F.to_date(F.max("latest") - F.expr(f"INTERVAL {ON_TIME}"))).first()[0]
 
 
 def daily_course_ratings_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts and means per course by event time, on-time events only.
 
-    Events arrive in order of arrival, so once the latest event time seen is
-    more than 48 hours past a day's end no on-time event for that day can
-    still arrive; the watermark then closes the day and its row is appended
-    exactly once.  Late rows and rows without an event time go to a late-row
-    table.  The returned result is the emitted days plus, for input that has
-    ended, the days the watermark has not closed yet.
+    Arrival times decide when a day is over: once a row has arrived 48 hours after
+    its end, the day's rows are written to the table of finished days.  An event time
+    in the future thus closes nothing.  Should a row on time still come for a finished
+    day, because files were delivered out of order, the day is written again.  Late
+    rows and rows without an event time go to a late-row table.  The result holds the
+    finished days and, as the input has ended, the days still open.
     """
     loc = stream_location(spark, "daily_ratings", data_dir)
-    stream = rating_stream(spark, data_dir)
-    on_time = _on_time()
-    daily = (
-        stream.where(on_time)
-        .withColumn("event_ts", _event_instant("rated_at"))
-        .withWatermark("event_ts", ON_TIME)
-        .groupBy("course_id", F.window("event_ts", "1 day"), F.to_date("rated_at").alias("day"))
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("rating").alias("mean_rating"))
-        .select("course_id", "day", "n_rows", "mean_rating")
-    )
-    run_available(
-        daily.writeStream.outputMode("append").format("parquet").option("path", f"{loc}/daily"),
-        f"{loc}/_checkpoint_daily",
-    )
-    late = stream.where(~on_time | F.col("rated_at").isNull())
-    run_available(late.writeStream.format("parquet").option("path", f"{loc}/late"), f"{loc}/_checkpoint_late")
-    emitted = spark.read.schema(DAILY).parquet(f"{loc}/daily")
-    ratings = spark.read.schema(LEARNER_RATINGS).parquet(f"{data_dir}/learner_ratings*.parquet")
-    still_open = (
-        ratings.where(_on_time())
-        .groupBy("course_id", F.to_date("rated_at").alias("day"))
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.avg("rating").alias("mean_rating"))
-        .join(emitted.select("course_id", "day"), ["course_id", "day"], "left_anti")
-    )
-    return emitted.unionByName(still_open)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        sums = batch.where(_on_time()).groupBy("course_id", F.to_date("rated_at").alias("day")).agg(
+            F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_rows")
+        )
+        before, clock = read_part(spark, loc, "clock", CLOCK, batch_id).drop("batch"), batch.agg(F.max("logged_at").alias("latest"))
+        was_open, is_open = _first_open_day(before), _first_open_day(before.unionByName(clock))
+        finished = read_totals(spark, loc, DAY_SUMS, batch_id).unionByName(sums).where(F.col("day") < F.lit(is_open))
+        if was_open is not None:  # days finished by now, and older ones that this batch adds to
+            new, old = (finished.where(c) for c in (F.col("day") >= F.lit(was_open), F.col("day") < F.lit(was_open)))
+            finished = new.unionByName(old.join(sums.select(*DAY), DAY, "left_semi"))
+        commit_sums(sums, loc, batch_id, DAY, {"daily": _days(finished), "late": batch.where(~_on_time()), "clock": clock})
+        batch.unpersist()
+
+    run_available(rating_stream(spark, data_dir).writeStream.foreachBatch(refresh), f"{loc}/_checkpoint")
+    finished = latest_per_key(read_part(spark, loc, "daily", DAILY), DAY)
+    is_open = _first_open_day(read_part(spark, loc, "clock", CLOCK))
+    return finished.unionByName(_days(read_totals(spark, loc, DAY_SUMS).where(F.col("day") >= F.lit(is_open))))
 
 
 LISTS = T.StructType(

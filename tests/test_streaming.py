@@ -72,6 +72,29 @@ def test_streams_resume_across_arrivals(spark, odd, tmp_path):
         assert_same(job(spark, str(folder)), duck(odd, sql))
 
 
+def test_an_event_dated_in_the_future_closes_no_day(spark, tmp_path, monkeypatch):
+    """Made-up ratings in one file for each batch; the second one is dated ten years ahead."""
+    import datetime as dt
+
+    from learnrec.sources.tables import LEARNER_RATINGS
+    from learnrec.streaming import batch_log
+
+    monkeypatch.setattr(batch_log, "COMPACT_EVERY", 3)
+    day = lambda n, hour=12: dt.datetime(2024, 1, n, hour)
+    files = [
+        [(1, 7, 4.0, day(1), day(1))],
+        [(2, 7, 5.0, dt.datetime(2034, 1, 1), day(2))],
+        [(3, 7, 2.0, day(1), day(3)), (4, 7, 1.0, day(1), day(9)), (5, 7, 1.0, None, day(9))],
+        [(6, 7, 3.0, day(9), day(9)), (1, 7, 1.0, day(9), day(10))],
+    ]
+    for n, rows in enumerate(files):
+        spark.createDataFrame(rows, LEARNER_RATINGS).coalesce(1).write.parquet(str(tmp_path / f"learner_ratings_{n}.parquet"))
+        found = {(r.day.isoformat(), r.n_rows, r.mean_rating) for r in ratings.daily_course_ratings_late(spark, str(tmp_path)).collect()}
+        cells = {(r.user_id, r.rating, r.n_rows) for r in ratings.rating_matrix_stream_upsert(spark, str(tmp_path)).collect()}
+    assert found == {("2024-01-01", 2, 3.0), ("2034-01-01", 1, 5.0), ("2024-01-09", 2, 2.0)}
+    assert cells == {(1, 2.5, 2), (2, 5.0, 1), (3, 2.0, 1), (4, 1.0, 1), (5, 1.0, 1), (6, 3.0, 1)}
+
+
 def test_streams_read_tables_stored_as_folders(spark, odd, tmp_path):
     for table in ("learner_ratings", "course_reviews"):
         spark.read.parquet(f"{odd}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
