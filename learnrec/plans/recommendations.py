@@ -155,19 +155,48 @@ def cold_start_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.cold_start_recs(data.cells, item_neighbours(data), cold)
 
 
-def recommend(data: training.TrainingData, method: str, n: int = N, k: int = K) -> DataFrame:
-    """One entry point: ``method`` is 'item', 'user' or 'cluster'."""
+def recommend(data: training.TrainingData, method: str, n: int = N, k: int = K, users: DataFrame | None = None) -> DataFrame:
+    """One entry point: ``method`` is 'item', 'user' or 'cluster'.
+
+    With ``users`` (``user_id``, repeats and nulls allowed) only these learners are
+    scored, each once; the model is still fitted on everyone's ratings.
+    """
+    asked = None if users is None else users.select("user_id").distinct()
+    of_users = lambda rows: rows if asked is None else rows.join(asked, "user_id", "left_semi")
     if method == "item":
-        lists = item_lists(data, k, n)
+        lists = rec.item_cf_recs(of_users(data.cells), item_neighbours(data, k), k, n)
     elif method == "user":
-        lists = user_lists(data, k, n)
+        lists = rec.user_cf_recs(data.cells, of_users(user_neighbours(data, k)), k, n)
     elif method == "cluster":
-        lists = learner_cluster_lists(data, n=n)
+        lists = of_users(learner_cluster_lists(data, n=n))
     else:
         raise ValueError(f"unknown method {method!r}; use 'item', 'user' or 'cluster'")
     return lists.select(F.lit(method).alias("method"), "user_id", "course_id", "score", "rank")
 
 
+def recs_for_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item-based lists for the learners in the request table, however often they ask.
+
+    Requested learners without training ratings get no list; their ids are published
+    as the table that ``unserved_requests`` returns.
+    """
+    data = training.load(spark, data_dir)
+    asked = tables.learner_requests(spark, data_dir).where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    unserved = asked.join(data.cells.select("user_id"), "user_id", "left_anti")
+    write_committed(unserved, keyed_location(spark, "unserved_requests", data_dir))
+    return recommend(data, "item", users=asked).drop("method")
+
+
+def unserved_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested learners whom the newest run could not serve, and whether the dictionary knows them."""
+    location = keyed_location(spark, "unserved_requests", data_dir)
+    if latest_committed(spark, location) is None:
+        recs_for_learners(spark, data_dir)
+    names = tables.learner_names(spark, data_dir).select("user_id", F.lit(True).alias("known"))
+    unserved = read_committed(spark, location).join(names, "user_id", "left")
+    return unserved.select("user_id", F.coalesce("known", F.lit(False)).alias("is_known"))
+
+
 def recommend_all_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     data = training.load(spark, data_dir)
     out = None

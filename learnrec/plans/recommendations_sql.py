@@ -228,3 +228,10 @@ unseen AS (
       AND NOT EXISTS (SELECT 1 FROM cells c WHERE c.user_id = s.user_id AND c.course_id = s.course_id))
   WHERE rank <= 10)
 """ + EVAL_TEMPLATE.format(lists="unseen") + EVAL_RATIOS
+
+RECS_FOR_LEARNERS = "SELECT * FROM (" + ITEM_CF_RECS + ") WHERE user_id IN (SELECT user_id FROM learner_requests)"
+
+UNSERVED_REQUESTS = "WITH " + TRAINING_CELLS + """
+SELECT DISTINCT user_id, user_id IN (SELECT user_id FROM learner_names) AS is_known
+FROM learner_requests WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM cells)
+"""

@@ -55,12 +55,20 @@ COURSE_META = T.StructType(
     ]
 )
 
+LEARNER_REQUESTS = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
+    ]
+)
+
 SCHEMAS = {
     "course_reviews": COURSE_REVIEWS,
     "course_listing": COURSE_LISTING,
     "learner_ratings": LEARNER_RATINGS,
     "learner_names": LEARNER_NAMES,
     "course_meta": COURSE_META,
+    "learner_requests": LEARNER_REQUESTS,
 }
 
 
@@ -91,3 +99,7 @@ def course_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def course_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "course_listing")
+
+
+def learner_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "learner_requests")

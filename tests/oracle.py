@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("course_reviews", "course_listing", "learner_ratings", "learner_names", "course_meta")
+TABLES = ("course_reviews", "course_listing", "learner_ratings", "learner_names", "course_meta", "learner_requests")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
