@@ -32,7 +32,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnrec.operators.positions import top_n_per_group
@@ -281,18 +281,40 @@ def cluster_popularity(
 
     Output ``(cluster_id, item, score, rank)``; only positive scores.
     """
+    return top_n_per_group(
+        _popularity(cells, labels, entity, item, value),
+        ["cluster_id"],
+        [F.round("score", DIST_DECIMALS).desc(), F.col(item).asc()],
+        n,
+    )
+
+
+def _popularity(cells: DataFrame, labels: DataFrame, entity: str, item: str, value: str) -> DataFrame:
+    """``(cluster_id, item, score)``: positive member means."""
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("_size"))
     member = labels.select(F.col("e").alias(entity), "cluster_id")
     sums = cells.join(member, entity).groupBy("cluster_id", item).agg(F.sum(value).alias("_sum"))
     scores = sums.join(sizes, "cluster_id").select(
         "cluster_id", item, (F.col("_sum") / F.col("_size")).alias("score")
     )
-    return top_n_per_group(
-        scores.where(F.col("score") > 0),
-        ["cluster_id"],
-        [F.round("score", DIST_DECIMALS).desc(), F.col(item).asc()],
-        n,
-    )
+    return scores.where(F.col("score") > 0)
+
+
+def unseen_member_lists(
+    cells: DataFrame, labels: DataFrame, entity: str, item: str, n: int, value: str = "rating"
+) -> DataFrame:
+    """Each member's ``n`` most popular items of its cluster among those it has no cell for.
+
+    A member with ``s`` cells finds them in the first ``n + s`` places of its cluster's
+    ranking, so it meets only these places, and the work grows with the cells.
+    """
+    by_score = [F.round("score", DIST_DECIMALS).desc(), F.col(item).asc()]
+    place = F.row_number().over(Window.partitionBy("cluster_id").orderBy(*by_score))
+    ranking = _popularity(cells, labels, entity, item, value).withColumn("place", place)
+    reach = cells.groupBy(entity).agg(F.explode(F.sequence(F.lit(1), (F.count("*") + n).cast("int"))).alias("place"))
+    places = reach.join(labels.select(F.col("e").alias(entity), "cluster_id"), entity)
+    unseen = places.join(ranking, ["cluster_id", "place"]).join(cells.select(entity, item), [entity, item], "left_anti")
+    return top_n_per_group(unseen.select(entity, item, "score"), [entity], by_score, n)
 
 
 def member_lists(labels: DataFrame, popular: DataFrame, entity: str, item: str) -> DataFrame:

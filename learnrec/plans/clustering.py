@@ -45,9 +45,13 @@ def fit(cells: DataFrame, entity: str, feature: str, radius: float = COVER_RADIU
     return points, norms, seeds, cl.KMeansResult(labels, None, k, rounds)
 
 
-def learner_cluster_lists(data: training.TrainingData, n: int = DEFAULT_TOP_N) -> DataFrame:
+def learner_cluster_lists(
+    data: training.TrainingData, n: int = DEFAULT_TOP_N, radius: float = COVER_RADIUS, keep_seen: bool = True
+) -> DataFrame:
     """Every learner's list: the most popular courses of their k-means cluster."""
-    _, _, _, model = fit(data.cells, "user_id", "course_id")
+    _, _, _, model = fit(data.cells, "user_id", "course_id", radius)
+    if not keep_seen:
+        return cl.unseen_member_lists(data.cells, model.labels, "user_id", "course_id", n)
     popular = cl.cluster_popularity(data.cells, model.labels, "user_id", "course_id", n)
     return cl.member_lists(model.labels, popular, "user_id", "course_id")
 
@@ -84,8 +88,11 @@ def cluster_recs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    return course_audience_lists(training.load(spark, data_dir))
+
+
+def course_audience_lists(data: training.TrainingData) -> DataFrame:
     """Cluster courses by their raters; list each course's 10 likeliest learners."""
-    data = training.load(spark, data_dir)
     _, _, _, model = fit(data.cells, "course_id", "user_id")
     popular = cl.cluster_popularity(data.cells, model.labels, "course_id", "user_id", DEFAULT_TOP_N)
     return cl.member_lists(model.labels, popular, "course_id", "user_id")

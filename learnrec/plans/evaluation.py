@@ -7,6 +7,8 @@ and compares the lists with each test learner's distinct test courses.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from learnrec.operators import recommend as rec
 from learnrec.operators.evaluate import metrics, ratio, user_hits
 from learnrec.operators.similarity import top_k_neighbours
 from learnrec.plans import training
+from learnrec.plans.clustering import SWEEP_RADII, course_audience_lists
 from learnrec.plans.recommendations import item_lists, item_neighbours, recommend, user_lists
 from learnrec.sources import tables
 from learnrec.sources.store import checkpointed
@@ -64,6 +67,19 @@ def cluster_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(recommend(data, "cluster").drop("method"), data)
 
 
+def cluster_radius_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the cluster lists for several Canopy radii."""
+    data = training.load(spark, data_dir)
+    rows = [_scores(recommend(data, "cluster", radius=r).drop("method"), data).select(F.lit(r).alias("radius"), *SCORES) for r in SWEEP_RADII]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def cluster_audience_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the learners listed for each course, against those who rate it in the test half."""
+    data = training.load(spark, data_dir)
+    return metrics(course_audience_lists(data), data.train, data.test, "course_id", "user_id").select(*SCORES)
+
+
 def random_split_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     data = training.load(spark, data_dir, random=True)
     return _scores(item_lists(data), data)

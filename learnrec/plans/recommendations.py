@@ -16,7 +16,7 @@ from learnrec.operators.matrix import item_rating_stats, rating_cells, transpose
 from learnrec.operators.similarity import cosine_all_pairs, cosine_to_constant, nearest_profiles, top_k_neighbours
 from learnrec.operators.split import split_ordered, split_random
 from learnrec.plans import training
-from learnrec.plans.clustering import learner_cluster_lists
+from learnrec.plans.clustering import COVER_RADIUS, learner_cluster_lists
 from learnrec.sources import tables
 from learnrec.sources.store import keyed_location, latest_committed, read_committed, write_committed
 
@@ -155,20 +155,31 @@ def cold_start_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.cold_start_recs(data.cells, item_neighbours(data), cold)
 
 
-def recommend(data: training.TrainingData, method: str, n: int = N, k: int = K, users: DataFrame | None = None) -> DataFrame:
+def recommend(
+    data: training.TrainingData,
+    method: str,
+    n: int = N,
+    k: int = K,
+    users: DataFrame | None = None,
+    radius: float = COVER_RADIUS,
+    keep_seen: bool = True,
+) -> DataFrame:
     """One entry point: ``method`` is 'item', 'user' or 'cluster'.
 
+    ``k`` is the number of neighbours of the first two, ``radius`` the Canopy radius of the
+    third.  Without ``keep_seen``, courses that a learner has a cell for are left out.
+
     With ``users`` (``user_id``, repeats and nulls allowed) only these learners are
     scored, each once; the model is still fitted on everyone's ratings.
     """
     asked = None if users is None else users.select("user_id").distinct()
     of_users = lambda rows: rows if asked is None else rows.join(asked, "user_id", "left_semi")
     if method == "item":
-        lists = rec.item_cf_recs(of_users(data.cells), item_neighbours(data, k), k, n)
+        lists = rec.item_cf_recs(of_users(data.cells), item_neighbours(data, k), k, n, keep_seen)
     elif method == "user":
-        lists = rec.user_cf_recs(data.cells, of_users(user_neighbours(data, k)), k, n)
+        lists = rec.user_cf_recs(data.cells, of_users(user_neighbours(data, k)), k, n, keep_seen)
     elif method == "cluster":
-        lists = of_users(learner_cluster_lists(data, n=n))
+        lists = of_users(learner_cluster_lists(data, n, radius, keep_seen))
     else:
         raise ValueError(f"unknown method {method!r}; use 'item', 'user' or 'cluster'")
     return lists.select(F.lit(method).alias("method"), "user_id", "course_id", "score", "rank")

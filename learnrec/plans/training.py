@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnrec import DEFAULT_SEED, DEFAULT_TRAIN_FRACTION
+from learnrec.operators.matrix import rating_cells
 from learnrec.operators.split import split_ordered, split_random
 from learnrec.sources import tables
-from learnrec.sources.store import shared_dir
+from learnrec.sources.store import checkpointed, shared_dir
 
 
 @dataclass
@@ -37,12 +38,13 @@ def from_ratings(
     random: bool = False,
     fraction: float = DEFAULT_TRAIN_FRACTION,
     seed: int = DEFAULT_SEED,
+    order: list[Column] | None = None,
 ) -> TrainingData:
     shared_dir(ratings.sparkSession)
     if random:
         split = split_random(ratings, fraction, seed)
     else:
-        split = split_ordered(ratings, fraction)
+        split = split_ordered(ratings, fraction, order=order)
     in_train = F.col("split") == "train"
     pairs = (
         split.groupBy("user_id", "course_id")
@@ -57,5 +59,11 @@ def from_ratings(
     return TrainingData(cells, test)
 
 
+def whole_log(ratings: DataFrame) -> TrainingData:
+    """All ratings for training, none for tests."""
+    cells = checkpointed(rating_cells(ratings))
+    return TrainingData(cells, cells.select("user_id", "course_id").where(F.lit(False)))
+
+
 def load(spark: SparkSession, data_dir: str, random: bool = False) -> TrainingData:
     return from_ratings(tables.ratings(spark, data_dir), random=random)
