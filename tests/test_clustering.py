@@ -9,7 +9,7 @@ import pytest
 
 import dense_model as dense
 from learnrec.operators import cluster as cl
-from learnrec.plans import clustering, recommendations_sql, training
+from learnrec.plans import clustering, evaluation, recommendations_sql, training
 from oracle import duck
 
 
@@ -111,3 +111,26 @@ def test_canopy_collects_no_cells_of_long_points(spark, monkeypatch):
     seeds = cl.canopy(points, norms, 150.0)
     assert [(c[1], c[3]) for c in seeds.centres] == [(0, 2), (2, 1)]
     assert max(map(len, rows)) <= 128 * 128
+
+
+def test_course_audience_and_its_scores_match_dense_model(spark, sf001, cells_pdf):
+    ids, users, x = dense.dense_matrix(cells_pdf, "course_id", "user_id")
+    centres, _, _ = dense.canopy(ids, x, 6.0)
+    labels, _ = dense.kmeans(x, x[centres])
+    expected = {}
+    for course, own in zip(ids, labels):
+        means = np.round(x[labels == own].mean(axis=0), 9)
+        best = sorted(np.flatnonzero(means > 0), key=lambda j: (-means[j], users[j]))[:10]
+        expected[int(course)] = [int(users[j]) for j in best]
+    found = {}
+    for r in clustering.cluster_audience(spark, sf001).orderBy("course_id", "rank").collect():
+        found.setdefault(r.course_id, []).append(r.user_id)
+    assert found == expected
+
+    test = duck(sf001, "WITH " + recommendations_sql.TRAINING_CELLS + " SELECT DISTINCT course_id, user_id FROM test")
+    relevant = test.groupby("course_id")["user_id"].agg(set).to_dict()
+    lists = {c: set(expected.get(c, ())) for c in relevant}
+    hits = sum(len(lists[c] & relevant[c]) for c in relevant)
+    precision, recall = hits / sum(map(len, lists.values())), hits / len(test)
+    wanted = (precision, recall, 2 * precision * recall / (precision + recall), len(set().union(*lists.values())) / len(users))
+    assert tuple(evaluation.cluster_audience_evaluation(spark, sf001).first()) == pytest.approx(wanted)
