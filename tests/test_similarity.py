@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from learnrec.operators.similarity import nearest_profiles, top_k_neighbours
+from learnrec.operators.recommend import item_cf_recs
+from learnrec.operators.similarity import cosine_all_pairs, nearest_profiles, top_k_neighbours
 
 
 def ratings(rng, learners: int, courses: int):
@@ -33,3 +34,41 @@ def test_no_cells_and_a_single_learner(spark):
     cells = spark.createDataFrame([(1, 2, 3.0), (1, 3, 0.0)], "user_id long, course_id long, rating double")
     assert nearest_profiles(cells, "user_id", "course_id", 5).collect() == []
     assert nearest_profiles(cells.where("false"), "user_id", "course_id", 5).collect() == []
+
+
+def shuffled_rows(spark, df) -> int:
+    """Rows that all exchanges of ``df`` write."""
+
+    def written(node) -> int:
+        below = node.children()
+        own = node.metrics().get("shuffleRecordsWritten")
+        return (own.get().value() if own.isDefined() else 0) + sum(written(below.apply(i)) for i in range(below.size()))
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan())
+
+
+def test_pairs_and_votes_are_not_shuffled_one_by_one(spark):
+    rng = random.Random(5)
+    rows = [(u, c, float(rng.randint(1, 5))) for u in range(200) for c in rng.sample(range(2_000), 40)]
+    cells = spark.createDataFrame(rows, "user_id long, course_id long, rating double").localCheckpoint()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        pairs, votes = 200 * 40 * 39 // 2, 200 * 40 * 20
+        assert 0 < shuffled_rows(spark, top_k_neighbours(cells, "course_id", "user_id", 2)) < pairs // 2
+        neighbours = top_k_neighbours(cells, "course_id", "user_id", 20).localCheckpoint()
+        assert 0 < shuffled_rows(spark, item_cf_recs(cells, neighbours, n=2)) < votes // 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+@pytest.mark.parametrize("block_rows", [100_000, 30])
+def test_popular_courses_have_the_neighbours_of_all_pairs(spark, block_rows):
+    cells = spark.createDataFrame(ratings(random.Random(4), 400, 30), "user_id long, course_id long, rating double")
+    found = {}
+    for r in top_k_neighbours(cells, "course_id", "user_id", 5, block_rows=block_rows).orderBy("rank").collect():
+        found.setdefault(r["course_id"], []).append((r["neighbour_id"], round(r["similarity"], 9)))
+    wanted = {}
+    for r in cosine_all_pairs(cells, "course_id", "user_id", "other").collect():
+        wanted.setdefault(r["course_id"], []).append((r["other"], round(r["similarity"], 9)))
+    assert found == {c: sorted(x, key=lambda p: (-p[1], p[0]))[:5] for c, x in wanted.items()}
