@@ -134,3 +134,13 @@ def test_course_audience_and_its_scores_match_dense_model(spark, sf001, cells_pd
     precision, recall = hits / sum(map(len, lists.values())), hits / len(test)
     wanted = (precision, recall, 2 * precision * recall / (precision + recall), len(set().union(*lists.values())) / len(users))
     assert tuple(evaluation.cluster_audience_evaluation(spark, sf001).first()) == pytest.approx(wanted)
+
+
+@pytest.mark.parametrize("radius, most", [(6.0, 100), (3.0, 7), (9.0, 100)])
+def test_one_pass_canopy_equals_the_joined_one(spark, sf001, radius, most):
+    points = cl.long_form(training.load(spark, sf001).cells, "user_id", "course_id")
+    norms, slots = cl.point_norms(points), cl.feature_slots(points)
+    wanted = cl.canopy(points, norms, radius, most, batch_size=16)
+    centres, matrix, capped = cl.canopy_broadcast(cl.sparse_rows(points, norms, slots), slots.count(), radius, most, batch_size=16)
+    assert ([(c, e, n) for c, e, _, n in centres], capped) == ([(c, e, n) for c, e, _, n in wanted.centres], wanted.capped)
+    assert (matrix**2).sum(axis=1) == pytest.approx([n2 for _, _, n2, _ in wanted.centres])
