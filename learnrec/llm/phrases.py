@@ -28,7 +28,7 @@ LONGEST = 4
 #: One place in this many ends a chunk, on average.
 CHUNK = 48
 #: Bytes of text in a slice of the dictionary, about.
-SLICE = 8 << 20
+SLICE = 4 << 20
 #: Stands between pieces of text; no word holds it.
 BREAK = "\n"
 
