@@ -72,3 +72,22 @@ def test_popular_courses_have_the_neighbours_of_all_pairs(spark, block_rows):
     for r in cosine_all_pairs(cells, "course_id", "user_id", "other").collect():
         wanted.setdefault(r["course_id"], []).append((r["other"], round(r["similarity"], 9)))
     assert found == {c: sorted(x, key=lambda p: (-p[1], p[0]))[:5] for c, x in wanted.items()}
+
+
+@pytest.mark.parametrize("popular_share, block_rows", [(1.0, 40), (0.3, 40), (0.0, 5)])
+def test_popular_and_ordinary_courses_find_the_same_neighbours(spark, popular_share, block_rows):
+    cells = spark.createDataFrame(ratings(random.Random(6), 300, 25), "user_id long, course_id long, rating double")
+    listed = lambda df: [(r["user_id"], r["rank"], r["other_id"]) for r in df.orderBy("user_id", "rank").collect()]
+    found = nearest_profiles(cells, "user_id", "course_id", 4, "other_id", block_rows=block_rows, popular_share=popular_share)
+    assert listed(found) == listed(top_k_neighbours(cells, "user_id", "course_id", 4, "other_id"))
+
+
+def test_learners_of_a_popular_course_are_not_sent_to_all_others(spark):
+    rng, learners = random.Random(7), 600
+    rows = [(u, c, float(rng.randint(1, 5))) for u in range(learners) for c in {0, *rng.sample(range(1, 400), 4)}]
+    cells = spark.createDataFrame(rows, "user_id long, course_id long, rating double").localCheckpoint()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert 0 < shuffled_rows(spark, nearest_profiles(cells, "user_id", "course_id", 2, block_rows=10)) < learners**2 // 10
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
