@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import dense_model as dense
@@ -144,3 +145,15 @@ def test_one_pass_canopy_equals_the_joined_one(spark, sf001, radius, most):
     centres, matrix, capped = cl.canopy_broadcast(cl.sparse_rows(points, norms, slots), slots.count(), radius, most, batch_size=16)
     assert ([(c, e, n) for c, e, _, n in centres], capped) == ([(c, e, n) for c, e, _, n in wanted.centres], wanted.capped)
     assert (matrix**2).sum(axis=1) == pytest.approx([n2 for _, _, n2, _ in wanted.centres])
+
+
+def test_distances_of_points_with_few_and_many_cells():
+    rng = np.random.default_rng(3)
+    x = rng.integers(1, 6, (60, 40)) * (rng.random((60, 40)) < rng.random((60, 1)))
+    x[:, 0] = 1  # every point has a cell
+    centres = rng.random((7, 40))
+    rows = [{"ks": np.flatnonzero(p).astype(np.int32), "vs": p[p > 0].astype(float), "n2": float(p @ p)} for p in x]
+    batch = pa.RecordBatch.from_pylist(rows, pa.schema([("ks", pa.list_(pa.int32())), ("vs", pa.list_(pa.float64())), ("n2", pa.float64())]))
+    found, owner, keys, vals = cl.squared_distances(batch.slice(5), np.ascontiguousarray(centres.T), (centres * centres).sum(axis=1))
+    assert found == pytest.approx(((x[5:, None] - centres[None]) ** 2).sum(axis=2))
+    assert (x[5:][owner, keys] == vals).all()
