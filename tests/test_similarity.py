@@ -91,3 +91,15 @@ def test_learners_of_a_popular_course_are_not_sent_to_all_others(spark):
         assert 0 < shuffled_rows(spark, nearest_profiles(cells, "user_id", "course_id", 2, block_rows=10)) < learners**2 // 10
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_candidates_meet_once_and_only_the_best_go_on(spark):
+    rng, learners = random.Random(8), 400
+    rows = [(u, c, float(rng.randint(1, 5))) for u in range(learners) for c in rng.sample(range(40), 8)]
+    cells = spark.createDataFrame(rows, "user_id long, course_id long, rating double").localCheckpoint()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        # Each of a learner's 8 courses offers up to 3 partners, and these must not be sent one by one in every step.
+        assert 0 < shuffled_rows(spark, nearest_profiles(cells, "user_id", "course_id", 2)) < learners * 40
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
