@@ -169,3 +169,11 @@ def test_course_split_and_unseen_user_lists(spark, sf001):
     lists = recommendations.unseen_user_recs(spark, sf001)
     assert lists.count() > 0
     assert lists.join(cells, ["user_id", "course_id"]).count() == 0
+
+
+def test_publishing_neighbours_splits_the_log_once(spark, sf001, monkeypatch):
+    loads, load = [], training.load
+    monkeypatch.setattr(training, "load", lambda *args, **options: loads.append(args) or load(*args, **options))
+    # No neighbours are published for this spelling of the path.
+    recommendations.item_cf_recs_from_cache(spark, f"{sf001}/.")
+    assert len(loads) == 1
