@@ -18,7 +18,7 @@ from learnrec.operators.recommend import item_cf_recs
 from learnrec.plans import training
 from learnrec.plans.recommendations import item_neighbours
 from learnrec.sources.tables import LEARNER_RATINGS
-from learnrec.sources.store import keyed_location
+from learnrec.sources.store import checkpointed, keyed_location
 from learnrec.streaming.batch_log import added, commit_batch, commit_sums, latest_per_key, read_part, read_totals
 
 ON_TIME = "48 hours"
@@ -211,7 +211,8 @@ def recs_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         neighbours = item_neighbours(data)
         before = read_part(spark, loc, "neighbours", NEIGHBOURS, batch_id)
         if before.isEmpty():
-            affected = data.cells.select("user_id").distinct()
+            # Everyone gets a first list, and no earlier one has to be emptied.
+            lists = item_cf_recs(data.cells, neighbours)
         else:
             last = before.agg(F.max("batch")).first()[0]
             old = before.where(F.col("batch") == last).drop("batch")
@@ -221,16 +222,15 @@ def recs_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                 .unionByName(data.cells.join(changed, "course_id", "left_semi").select("user_id"))
                 .distinct()
             )
-        fresh = item_cf_recs(data.cells.join(affected, "user_id", "left_semi"), neighbours)
-        markers = affected.join(fresh.select("user_id"), "user_id", "left_anti").select(
-            "user_id",
-            F.lit(None).cast("long").alias("course_id"),
-            F.lit(None).cast("double").alias("score"),
-            F.lit(None).cast("int").alias("rank"),
-        )
-        commit_batch(
-            {"log": batch, "neighbours": neighbours, "lists": fresh.unionByName(markers)}, loc, batch_id
-        )
+            fresh = checkpointed(item_cf_recs(data.cells.join(affected, "user_id", "left_semi"), neighbours))
+            markers = affected.join(fresh.select("user_id"), "user_id", "left_anti").select(
+                "user_id",
+                F.lit(None).cast("long").alias("course_id"),
+                F.lit(None).cast("double").alias("score"),
+                F.lit(None).cast("int").alias("rank"),
+            )
+            lists = fresh.unionByName(markers)
+        commit_batch({"log": batch, "neighbours": neighbours, "lists": lists}, loc, batch_id)
         batch.unpersist()
 
     writer = rating_stream(spark, data_dir).writeStream.foreachBatch(refresh)

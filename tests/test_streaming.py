@@ -116,3 +116,15 @@ store.write_committed(spark.range(3), place)
     env = os.environ | {"PYTHONPATH": str(Path(__file__).resolve().parents[1])}
     run = lambda: subprocess.run([sys.executable, "-c", script, str(tmp_path)], env=env, capture_output=True, text=True).stdout
     assert [run().split("FOUND ")[1].strip() for _ in range(2)] == ["None", "3"]
+
+
+def test_first_lists_hold_no_empty_rows(spark, tmp_path):
+    # Made up: learner 3 rates a course that nobody else has, and gets no list.
+    rows = [(1, 1, 5.0), (1, 2, 4.0), (2, 1, 3.0), (2, 2, 5.0), (2, 3, 4.0), (3, 9, 5.0)]
+    log = spark.createDataFrame(rows, "user_id long, course_id long, rating double")
+    day = "timestamp_ntz'2020-01-01 00:00:00'"
+    log.selectExpr("*", f"{day} as rated_at", f"{day} as logged_at").write.parquet(f"{tmp_path}/learner_ratings.parquet")
+    found = ratings.recs_incremental_refresh(spark, str(tmp_path))
+    assert {r.user_id for r in found.collect()} == {1, 2}
+    location = ratings.stream_location(spark, "item_lists", str(tmp_path))
+    assert ratings.read_part(spark, location, "lists", ratings.LISTS).where("course_id is null").isEmpty()
